@@ -43,18 +43,22 @@ def _per_amendment(df: DataFrame, columns, filing_ids: DataFrame | None) -> Data
         F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(c) for c in columns])
 
 
-def _latest_sums(per_amend: DataFrame, columns) -> DataFrame:
-    """Per filing: each column summed over the latest amendment's rows."""
-    aggs = [F.max("amend_id").alias("_mx")]
-    for c in columns:
-        aggs.append(F.sum(c).alias(f"_all_{c}"))
-        aggs.append(F.max_by(c, "amend_id").alias(f"_top_{c}"))
-    per_filing = per_amend.groupBy("filing_id").agg(*aggs)
-    all_rows = F.coalesce(F.col("_mx"), F.lit(0)) == 0
-    return per_filing.select(
-        "filing_id",
-        *[F.when(all_rows, F.col(f"_all_{c}")).otherwise(F.col(f"_top_{c}")).cast(SUM_TYPE).alias(c)
-          for c in columns])
+def money_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Money columns of all schedule tables as long rows (table_name, filing_id, amend_id, item, amount).
+
+    Every row keeps one entry per money column, NULL amounts included, so
+    the amendments a table holds for a filing are the same for each item.
+    """
+    parts = []
+    for table, df in tables.items():
+        columns = tb.MONEY_COLUMNS.get(table, ())
+        if not columns:
+            continue
+        entries = F.array(*[F.struct(F.lit(f"{table}-{c}").alias("item"),
+                                     F.col(c).cast("decimal(12,2)").alias("amount")) for c in columns])
+        parts.append(df.where(F.col("filing_id").isNotNull())
+                     .select(F.lit(table).alias("table_name"), "filing_id", "amend_id", F.inline(entries)))
+    return _union(parts)
 
 
 def amendment_sums(tables: dict[str, DataFrame], filing_ids: DataFrame | None = None) -> DataFrame:
@@ -62,18 +66,17 @@ def amendment_sums(tables: dict[str, DataFrame], filing_ids: DataFrame | None =
 
     ``item`` is ``<table>-<column>`` for every money column of the given
     tables.  NULL and zero sums are dropped.  ``filing_ids`` limits the
-    work to those filings (a semi-join before any aggregation).
+    work to those filings with one semi-join before any aggregation.
     """
-    parts = []
-    for table, df in tables.items():
-        columns = tb.MONEY_COLUMNS.get(table)
-        if not columns:
-            continue
-        sums = _latest_sums(_per_amendment(df, columns, filing_ids), columns)
-        entries = F.array(*[F.struct(F.lit(f"{table}-{c}").alias("item"), F.col(c).alias("amount"))
-                            for c in columns])
-        parts.append(sums.select("filing_id", F.inline(entries)))
-    items = _union(parts)
+    rows = money_rows(tables)
+    if filing_ids is not None:
+        rows = rows.join(filing_ids.select("filing_id").distinct(), "filing_id", "left_semi")
+    per_amend = rows.groupBy("table_name", "filing_id", "amend_id", "item").agg(F.sum("amount").alias("amount"))
+    per_item = per_amend.groupBy("table_name", "filing_id", "item").agg(
+        F.max("amend_id").alias("_mx"), F.sum("amount").alias("_all"),
+        F.max_by("amount", "amend_id").alias("_top"))
+    latest = F.when(F.coalesce(F.col("_mx"), F.lit(0)) == 0, F.col("_all")).otherwise(F.col("_top"))
+    items = per_item.select("filing_id", "item", latest.cast(SUM_TYPE).alias("amount"))
     return items.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
 
 

@@ -83,8 +83,11 @@ def _latest_pairs(filings: DataFrame, names: DataFrame, filing_cols: list[str])
     never built.
     """
     best_filing = first_per_group(filings.select("filer_id", *filing_cols), ["filer_id"], FILING_ORDER)
-    best_name = first_per_group(names.select("filer_id", *NAME_COLUMNS), ["filer_id"], NAME_ORDER)
-    return best_filing.join(best_name, "filer_id", "left")
+    return best_filing.join(_best_names(names), "filer_id", "left")
+
+
+def _best_names(names: DataFrame) -> DataFrame:
+    return first_per_group(names.select("filer_id", *NAME_COLUMNS), ["filer_id"], NAME_ORDER)
 
 
 def latest_per_filer(filings: DataFrame, names: DataFrame, date_from, date_to) -> DataFrame:
@@ -106,9 +109,11 @@ def filing_report(filings: DataFrame, names: DataFrame, periods: DataFrame, form
     chosen = filter_filings(filings, date_from, date_to, form)
     if form is not None:
         chosen = chosen.join(_forms(forms).select("form_id"), "form_id", "left_semi")
-    pairs = _latest_pairs(chosen, names, ["filing_id", "filing_sequence", "form_id", "filing_date",
-                                          "period_id", "rpt_start", "rpt_end"])
-    per_filing = totals_by_filing(amendment_sums(schedules, pairs.select("filing_id")))
+    best_filing = first_per_group(
+        chosen.select("filer_id", "filing_id", "filing_sequence", "form_id", "filing_date", "period_id",
+                      "rpt_start", "rpt_end"), ["filer_id"], FILING_ORDER)
+    pairs = best_filing.join(_best_names(names), "filer_id", "left")
+    per_filing = totals_by_filing(amendment_sums(schedules, best_filing.select("filing_id")))
     report = (pairs.join(_periods(periods), "period_id", "left")
               .join(_forms(forms), "form_id", "left")
               .join(per_filing, "filing_id", "left"))
