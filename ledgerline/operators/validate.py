@@ -21,14 +21,22 @@ INT_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
 
-def breaks_pattern(value: Column, kind: Column, length: Column) -> Column:
-    """True when a non-NULL value breaks its declared shape (dates, varchar length, int)."""
+def breaks_pattern(value: Column, kind: Column, length: Column, strict: bool = False,
+                   not_null: Column | None = None) -> Column:
+    """True when a value breaks its declared shape (dates, varchar length, int).
+
+    ``strict`` adds the checks the export's own loader never made: char
+    length, and NULL in a column declared NOT NULL.
+    """
     trimmed = F.trim(value)
-    return (F.when(value.isNull(), F.lit(False))
-            .when(kind == "date", ~trimmed.rlike(ISO_DATE))
-            .when(kind == "varchar", F.char_length(value) > length)
-            .when(kind == "int", ~trimmed.rlike(INT_SHAPE))
-            .otherwise(F.lit(False)))
+    missing = F.coalesce(not_null, F.lit(False)) if strict and not_null is not None else F.lit(False)
+    chain = (F.when(value.isNull(), missing)
+             .when(kind == "date", ~trimmed.rlike(ISO_DATE))
+             .when(kind == "varchar", F.char_length(value) > length)
+             .when(kind == "int", ~trimmed.rlike(INT_SHAPE)))
+    if strict:
+        chain = chain.when(kind == "char", F.char_length(value) > length)
+    return chain.otherwise(F.lit(False))
 
 
 def _real_day(text: Column) -> Column:
@@ -48,10 +56,14 @@ def converts(value: Column, kind: Column) -> Column:
             .otherwise(F.lit(True)))
 
 
-def violations(values: Column, kinds: Column, lengths: Column) -> Column:
+def violations(values: Column, kinds: Column, lengths: Column, strict: bool = False,
+               not_null: Column | None = None) -> Column:
     """Number of values of a row that break their declared shape."""
-    flags = F.transform(values, lambda x, i: breaks_pattern(x, F.get(kinds, i), F.get(lengths, i)).cast("int"))
-    return F.aggregate(flags, F.lit(0), lambda acc, x: acc + x)
+    def flag(x, i):
+        nn = F.get(not_null, i) if not_null is not None else None
+        return breaks_pattern(x, F.get(kinds, i), F.get(lengths, i), strict, nn).cast("int")
+
+    return F.aggregate(F.transform(values, flag), F.lit(0), lambda acc, x: acc + x)
 
 
 def bad_columns(values: Column, header: Column, kinds: Column) -> Column:

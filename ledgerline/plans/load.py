@@ -42,13 +42,14 @@ def typed_headers(scanned: DataFrame, registry=None) -> DataFrame:
     cols = headers.select("path", "target", F.posexplode("header").alias("pos", "column_name"))
     typed = cols.join(declared, ["target", "column_name"], "left")
     per_file = typed.groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "kind", "length"))).alias("_t"),
+        F.array_sort(F.collect_list(F.struct("pos", "kind", "length", "not_null"))).alias("_t"),
         F.count_if(F.col("kind").isNull()).alias("_unknown"))
     out = headers.join(per_file, "path", "left")
     return out.select(
         "path", "target", "header", "width", "snapshot",
         F.transform("_t", lambda s: s["kind"]).alias("kinds"),
         F.transform("_t", lambda s: s["length"]).alias("lengths"),
+        F.transform("_t", lambda s: F.coalesce(s["not_null"], F.lit(False))).alias("not_null"),
         (F.col("target").isNotNull() & F.col("header").isNotNull() & (F.col("_unknown") == 0)).alias("schema_ok"),
         naml_positions(F.col("header")).alias("naml_pos"))
 
@@ -77,15 +78,17 @@ def prepare_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESET_R
     return staged.withColumn("repaired", repaired).drop("_r1", "_r2", "_r3")
 
 
-def classify_lines(prepared: DataFrame) -> DataFrame:
+def classify_lines(prepared: DataFrame, strict: bool = False) -> DataFrame:
     """Add normalised values, violation counts, non-converting columns and the reject reason.
 
     Reasons: 'utf8', 'schema' (the file cannot load), 'width', 'type'.
+    ``strict`` also rejects over-long char values and NULLs in NOT NULL columns.
     """
     fits = F.size("repaired") == F.col("width")
     dated = F.when(fits, normalize_dates(F.col("repaired"), F.col("kinds")))
     out = (prepared.withColumn("values", blank_to_null(dated))
-           .withColumn("violations", F.when(fits, violations(F.col("values"), F.col("kinds"), F.col("lengths"))))
+           .withColumn("violations", F.when(fits, violations(F.col("values"), F.col("kinds"), F.col("lengths"),
+                                                             strict, F.col("not_null"))))
            .withColumn("bad_columns", F.when(fits, bad_columns(F.col("values"), F.col("header"), F.col("kinds")))))
     reason = (F.when(~F.col("utf8_ok"), "utf8")
               .when(~F.coalesce(F.col("schema_ok"), F.lit(False)), "schema")
@@ -94,7 +97,8 @@ def classify_lines(prepared: DataFrame) -> DataFrame:
     return out.withColumn("reason", F.when(~F.col("is_header") & ~F.col("absorbed"), reason))
 
 
-def classified_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESET_RULES) -> DataFrame:
+def classified_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESET_RULES,
+                     strict: bool = False) -> DataFrame:
     """Classified lines, materialised once in the checkpoint folder.
 
     The repairs are large array expressions; every report derived from
@@ -102,7 +106,7 @@ def classified_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESE
     lines are repaired once and the optimizer never copies the expressions
     into each consumer's filters.
     """
-    return cut_lineage(classify_lines(prepare_lines(lines, registry, rules)))
+    return cut_lineage(classify_lines(prepare_lines(lines, registry, rules), strict))
 
 
 def data_lines(classified: DataFrame) -> DataFrame:
@@ -141,17 +145,21 @@ def reject_report(classified: DataFrame) -> DataFrame:
     return view.unionByName(utf8)
 
 
-def typed_rows(classified: DataFrame, target: str, registry=None) -> DataFrame:
+def typed_rows(classified: DataFrame, target: str, registry=None, header: list[str] | None = None) -> DataFrame:
     """Accepted records of one target as typed rows (path, line_no, declared columns).
 
-    When all of the target's files share one header (the usual case) each
-    column's position is a constant; otherwise it is looked up per row.
+    When all of the target's files share one header (the usual case, or
+    ``header`` is given for the rows passed in) each column's position is a
+    constant; otherwise it is looked up per row.
     """
     reg = schemas.REGISTRY if registry is None else registry
     columns = reg[target]
     accepted = data_lines(classified).where((F.col("target") == target) & F.col("reason").isNull())
-    headers = [r[0] for r in classified.where((F.col("target") == target) & F.col("is_header"))
-               .select("header").distinct().limit(2).collect()]
+    if header is not None:
+        headers = [header]
+    else:
+        headers = [r[0] for r in classified.where((F.col("target") == target) & F.col("is_header"))
+                   .select("header").distinct().limit(2).collect()]
     out = [F.col("path"), F.col("line_no")]
     for c in columns:
         dtype = c.spark_type().simpleString()
@@ -192,7 +200,7 @@ def default_load_time(lines: DataFrame) -> Column:
 
 
 def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = None, load_time=None,
-                registry=None, rules: RepairRules = PRESET_RULES) -> DataFrame:
+                registry=None, rules: RepairRules = PRESET_RULES, strict: bool = False) -> DataFrame:
     """Load every export file: write typed tables, rejects and audit rows; return the per-file summary.
 
     ``out_dir`` receives ``tables/<target>`` (the target's newest loaded
@@ -202,17 +210,19 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     spark = lines.sparkSession
     reg = schemas.REGISTRY if registry is None else registry
     staging = f"{out_dir}/_staging/classified"
-    classify_lines(prepare_lines(lines, reg, rules)).write.mode("overwrite").parquet(staging)
+    classify_lines(prepare_lines(lines, reg, rules), strict).write.mode("overwrite").parquet(staging)
     classified = spark.read.parquet(staging)
 
     summary = load_summary(classified)
     failed = failed_files(classified)
 
     newest = (classified.where(F.col("is_header") & F.col("schema_ok"))
-              .select("target", "path", snapshot_folder(F.col("path")).alias("_folder"))
-              .groupBy("target").agg(F.max_by("path", "_folder").alias("path")))
+              .select("target", F.struct("path", "header").alias("_file"),
+                      snapshot_folder(F.col("path")).alias("_folder"))
+              .groupBy("target").agg(F.max_by("_file", "_folder").alias("_file")))
     for row in newest.collect():
-        rows = typed_rows(classified.where(F.col("path") == row["path"]), row["target"], reg)
+        path, header = row["_file"]["path"], list(row["_file"]["header"])
+        rows = typed_rows(classified.where(F.col("path") == path), row["target"], reg, header)
         rows.drop("path", "line_no").write.mode("overwrite").parquet(f"{out_dir}/tables/{row['target']}")
 
     reject_report(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")

@@ -217,12 +217,26 @@ def register_schema(table: str, columns_text: str, registry: dict | None = None)
     reg.update(read_schema_text(f"{table}\n{columns_text}"))
 
 
+def register_schema_file(path: str, registry: dict | None = None) -> list[str]:
+    """Add every table of a declarations file (``table`` lines, then ``column type`` lines).
+
+    Point it at the export documentation's full list of table declarations
+    to load any table of the export.  Returns the table names added.
+    """
+    with open(path, encoding="utf-8") as handle:
+        tables = read_schema_text(handle.read())
+    reg = REGISTRY if registry is None else registry
+    reg.update(tables)
+    return sorted(tables)
+
+
 def declared_frame(spark: SparkSession, registry: dict[str, list[Column]] | None = None) -> DataFrame:
-    """The registry as a small DataFrame: (target, column_name, kind, length)."""
+    """The registry as a small DataFrame: (target, column_name, kind, length, not_null)."""
     reg = REGISTRY if registry is None else registry
-    rows = [(t, c.name, c.kind, c.length if c.kind in ("varchar", "char") else None)
+    rows = [(t, c.name, c.kind, c.length if c.kind in ("varchar", "char") else None, c.not_null)
             for t, cols in reg.items() for c in cols]
-    return spark.createDataFrame(rows, "target string, column_name string, kind string, length int")
+    return spark.createDataFrame(rows, "target string, column_name string, kind string, length int, "
+                                       "not_null boolean")
 
 
 def struct_type(table: str, registry: dict[str, list[Column]] | None = None) -> T.StructType:

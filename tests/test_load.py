@@ -189,3 +189,26 @@ def test_rcpt_trailing_fields_trimmed_only_with_guard(spark):
     from ledgerline.operators.repair import trim_trailing_fields
     out = [r[0] for r in df.select(trim_trailing_fields(F.col("fields"), F.lit("rcpt"), rules)).collect()]
     assert len(out[0]) == 63 and len(out[1]) == 65
+
+
+def test_strict_checks_char_length_only_when_asked(spark):
+    header = "\t".join(["XREF_FILER_ID", "FILER_ID", "FILER_TYPE", "STATUS", "EFFECT_DT", "NAML", "NAMF", "NAMT",
+                        "NAMS", "ADR1", "ADR2", "CITY", "ST", "ZIP4", "PHON", "FAX", "EMAIL"])
+    # Made-up filer row whose two-letter state code has three letters.
+    row = "\t".join(["1", "1", "COMMITTEE", "ACTIVE", "1/2/2020", "AMES", "", "", "", "", "", "ELM", "CAX", "",
+                     "", "", ""])
+    lines = _lines_frame(spark, "data/data_20230101/DATA/FILERNAME_CD.TSV", [header, row])
+    assert L.data_lines(L.classified_lines(lines)).first()["reason"] is None
+    assert L.data_lines(L.classified_lines(lines, strict=True)).first()["reason"] == "type"
+
+
+def test_schema_text_round_trip(tmp_path):
+    from ledgerline.sources import schemas
+    path = tmp_path / "declared.txt"
+    path.write_text("ballot_measures\npk int primary key\nelection_date date\nfiler_id varchar(11)\n"
+                    "measure_no char(2)\nmeasure_name varchar(200)\nmeasure_short_name varchar(50)\n"
+                    "jurisdiction varchar(50)\n")
+    reg = {}
+    assert schemas.register_schema_file(str(path), reg) == ["ballot_measures"]
+    cols = reg["ballot_measures"]
+    assert len(cols) == 6 and cols[0].name == "election_date" and cols[0].kind == "date"
