@@ -79,40 +79,38 @@ def stitch_broken_rows(data: DataFrame, rules=STITCH_PRESETS) -> DataFrame:
     """Rejoin records split over two adjacent lines.
 
     ``data`` has (path, target, line_no, fields).  Only data lines of a
-    rule's head or tail width can take part, so only those are paired (a
-    self-join on the next line number) and joined back; every other line
-    passes through without a shuffle.  Pairs may straddle any split.
-    Returns ``data`` with ``fields`` replaced by head + tail[1:] on heads,
-    plus ``stitched`` (a head that got its tail) and ``absorbed`` (a tail
-    now part of its head).
+    rule's head or tail width take part in the pairing self-join (on the
+    next line number), so pairs are found among few lines and may straddle
+    any split.  Each pair yields two markers (head: its tail's fields; tail:
+    absorbed), joined back to all lines on (path, line_no).  The marker side
+    is small, and AQE broadcasts it after measuring it; past the broadcast
+    limit the join falls back to a shuffle join.  Returns ``data`` with
+    ``fields`` replaced by head + tail[1:] on heads, plus ``stitched`` and
+    ``absorbed`` flags.
     """
     cond = F.lit(False)
     for r in rules:
         cond = cond | ((F.col("target") == r.target) & F.size("fields").isin(r.head, r.tail))
-    candidate = F.coalesce(cond & (F.col("line_no") > 1), F.lit(False))
-    short = data.where(candidate)
-    others = data.where(~candidate).withColumn("stitched", F.lit(False)).withColumn("absorbed", F.lit(False))
+    short = data.where(cond & (F.col("line_no") > 1)).select("path", "target", "line_no", "fields")
     pair_ok = F.lit(False)
     for r in rules:
         pair_ok = pair_ok | ((F.col("h.target") == r.target) & (F.size("h.fields") == r.head)
                              & (F.size("t.fields") == r.tail))
-    heads = short.select("path", "line_no", "target", "fields").alias("h")
-    tails = short.select("path", "line_no", "target", "fields").alias("t")
-    pairs = heads.join(tails, (F.col("h.path") == F.col("t.path"))
-                       & (F.col("t.line_no") == F.col("h.line_no") + 1)).where(pair_ok)
+    pairs = short.alias("h").join(
+        short.alias("t"),
+        (F.col("h.path") == F.col("t.path")) & (F.col("t.line_no") == F.col("h.line_no") + 1)).where(pair_ok)
     markers = pairs.select(F.col("h.path").alias("path"), F.inline(F.array(
         F.struct(F.col("h.line_no").alias("line_no"), F.col("t.fields").alias("_tail"),
                  F.lit(False).alias("_absorbed")),
         F.struct(F.col("t.line_no").alias("line_no"), F.lit(None).cast("array<string>").alias("_tail"),
                  F.lit(True).alias("_absorbed")))))
-    joined = short.join(markers, ["path", "line_no"], "left")
+    joined = data.join(markers, ["path", "line_no"], "left")
     stitched = F.col("_tail").isNotNull()
-    marked = joined.select(
+    return joined.select(
         *[c for c in data.columns if c != "fields"],
         F.when(stitched, F.concat("fields", F.slice("_tail", 2, F.size("_tail")))).otherwise(F.col("fields"))
         .alias("fields"),
         stitched.alias("stitched"), F.coalesce("_absorbed", F.lit(False)).alias("absorbed"))
-    return others.select(*marked.columns).unionByName(marked)
 
 
 def drop_stray_field(fields: Column, target: Column, width: Column, rules: RepairRules = PRESET_RULES) -> Column:
