@@ -20,25 +20,25 @@ from ..session import path_exists, run_dir
 from ..sources.export import target_of
 
 
-def _sha1_stream(batches):
-    """Hash sorted (path, line) batches: one digest per path, each line followed by LF."""
-    current, hasher = None, None
-    for pdf in batches:
-        for path, line in zip(pdf["path"], pdf["line"]):
-            if path != current:
-                if current is not None:
-                    yield pd.DataFrame({"path": [current], "sha1_digest": [hasher.hexdigest()]})
-                current, hasher = path, hashlib.sha1()
-            hasher.update(bytes(line))
-            hasher.update(b"\n")
-    if current is not None:
-        yield pd.DataFrame({"path": [current], "sha1_digest": [hasher.hexdigest()]})
-
-
 def file_sha1(lines: DataFrame) -> DataFrame:
     """(path, sha1_digest) of each file rebuilt from its lines in line_no order."""
+    def sha1_stream(batches):
+        # Defined here so it travels to the Python workers by value: they
+        # need hashlib and pandas, not this package.
+        current, hasher = None, None
+        for pdf in batches:
+            for path, line in zip(pdf["path"], pdf["line"]):
+                if path != current:
+                    if current is not None:
+                        yield pd.DataFrame({"path": [current], "sha1_digest": [hasher.hexdigest()]})
+                    current, hasher = path, hashlib.sha1()
+                hasher.update(bytes(line))
+                hasher.update(b"\n")
+        if current is not None:
+            yield pd.DataFrame({"path": [current], "sha1_digest": [hasher.hexdigest()]})
+
     ordered = lines.select("path", "line_no", "line").repartition("path").sortWithinPartitions("path", "line_no")
-    return ordered.select("path", "line").mapInPandas(_sha1_stream, "path string, sha1_digest string")
+    return ordered.select("path", "line").mapInPandas(sha1_stream, "path string, sha1_digest string")
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:

@@ -136,6 +136,7 @@ def _lines_frame(spark, path, texts):
 
 
 def test_names_split_record_fixture(spark):
+    # Made-up committee name split over two lines, as the export does.
     header = "NAMID\tNAML\tNAMF\tNAMT\tNAMS\tMONIKER\tMONIKER_POS\tNAMM\tFULLNAME\tNAML_SEARCH\r"
     lines = _lines_frame(spark, "data/data_20230101/DATA/NAMES_CD.TSV",
                          [header, "501\tRIVER FUND\r", "\t\t\t\t\t\t\t\tRIVER FUND\r"])
@@ -147,6 +148,7 @@ def test_names_split_record_fixture(spark):
 
 
 def test_filername_split_record_keeps_padding(spark):
+    # Made-up filer, address and contact details; the padding is deliberate.
     header = "\t".join(["XREF_FILER_ID", "FILER_ID", "FILER_TYPE", "STATUS", "EFFECT_DT", "NAML", "NAMF", "NAMT",
                         "NAMS", "ADR1", "ADR2", "CITY", "ST", "ZIP4", "PHON", "FAX", "EMAIL"])
     head = "900\t900\tCOMMITTEE\tACTIVE\t07/15/2022\tFRIENDS OF AMES"
@@ -165,6 +167,7 @@ def test_bad_utf8_and_impossible_dates_are_rejected_alone(spark):
                         "STMNT_TYPE", "STMNT_STATUS", "SESSION_ID", "USER_ID", "SPECIAL_AUDIT", "FINE_AUDIT",
                         "RPT_START", "RPT_END", "RPT_DATE", "FILING_TYPE"])
 
+    # Made-up filing rows; the invalid bytes, impossible day and bad integers are deliberate.
     def row(date, filing="1"):
         return "\t".join(["100", filing, "1", "F460", "0", date, "1", "1", "1", "", "0", "0", "", "", "", ""])
 
