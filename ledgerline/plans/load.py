@@ -29,7 +29,7 @@ from ..operators.repair import (PRESET_RULES, RepairRules, blank_to_null, drop_s
 from ..operators.validate import bad_columns, typed_value, violations
 from ..session import cut_lineage, run_dir
 from ..sources import schemas
-from ..sources.export import file_headers, scan_tsv_lines, target_of
+from ..sources.export import file_headers, read_export_files, scan_tsv_lines, target_of
 
 MISSING = "MISSING"
 
@@ -235,6 +235,13 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     return summary.select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
 
 
+def load_export_dir(spark: SparkSession, export_root: str, out_dir: str, load_log: DataFrame | None = None,
+                    load_time=None, pattern: str = "data/*/DATA/*_CD.TSV", **options) -> DataFrame:
+    """Load export files straight from disk (``<export_root>/data/data_YYYYMMDD/DATA/*_CD.TSV``)."""
+    lines = read_export_files(spark, f"{export_root.rstrip('/')}/{pattern}", base=export_root)
+    return load_export(lines, out_dir, load_log, load_time, **options)
+
+
 def reject_rate_by_table(classified: DataFrame) -> DataFrame:
     """Per target over all files: lines read, rejected lines by reason, and the reject share."""
     is_data = ~F.col("is_header") & ~F.col("absorbed")
