@@ -185,6 +185,33 @@ def filers_without_names(filings: DataFrame, names: DataFrame) -> DataFrame:
         F.max("filing_date").alias("last_date"))
 
 
+# Quarterly reporting periods are described as 'YYYY Quarter N'.
+QUARTER_PATTERN = r"^([0-9]{4}) Quarter ([1-4])$"
+
+
+def filer_activity_gaps(filings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Filers whose quarterly filings skip reporting quarters.
+
+    Each filer's filed quarters (index rows whose period is a quarter) are
+    ordered; a step of more than one quarter between consecutive filed
+    quarters is a gap.  One row per gap: the quarter filed before it, the
+    quarter filed after it, and how many quarters are missing.  A filer's
+    quarters are few (four a year), so a window per filer is cheap.
+    """
+    quarters = periods.where(F.col("period_desc").rlike(QUARTER_PATTERN)).select(
+        "period_id", "period_desc",
+        (F.regexp_extract("period_desc", QUARTER_PATTERN, 1).cast("int") * 4
+         + F.regexp_extract("period_desc", QUARTER_PATTERN, 2).cast("int") - 1).alias("_q"))
+    filed = filings.select("filer_id", "period_id").join(F.broadcast(quarters), "period_id") \
+        .select("filer_id", "_q", "period_desc").distinct()
+    w = Window.partitionBy("filer_id").orderBy("_q")
+    stepped = filed.select("filer_id", "_q", "period_desc", F.lag("_q").over(w).alias("_prev_q"),
+                           F.lag("period_desc").over(w).alias("filed_before"))
+    gaps = stepped.where(F.col("_q") - F.col("_prev_q") > 1)
+    return gaps.select("filer_id", "filed_before", F.col("period_desc").alias("filed_after"),
+                       (F.col("_q") - F.col("_prev_q") - 1).cast("long").alias("missing_quarters"))
+
+
 # ---- jobs over a data folder -------------------------------------------------
 
 def _read(spark, data_dir, *names):
@@ -238,6 +265,11 @@ def filer_name_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return filer_name_history(tb.read_table(spark, data_dir, tb.FILER_NAMES))
 
 
+def filer_activity_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ff, fp = _read(spark, data_dir, tb.FILING_INDEX, tb.PERIODS)
+    return filer_activity_gaps(ff, fp)
+
+
 def filers_without_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ff, fn = _read(spark, data_dir, tb.FILING_INDEX, tb.FILER_NAMES)
     return filers_without_names(ff, fn)
@@ -371,3 +403,20 @@ SELECT filer_id, count(*) AS filings, min(filing_date) AS first_date, max(filing
 FROM filer_filings WHERE filer_id NOT IN (SELECT filer_id FROM filername WHERE filer_id IS NOT NULL)
 GROUP BY filer_id
 """
+
+FILER_ACTIVITY_GAPS_SQL = """
+WITH q AS (
+  SELECT period_id, period_desc,
+         CAST(regexp_extract(period_desc, '^([0-9]{4}) Quarter ([1-4])$', 1) AS INTEGER) * 4
+         + CAST(regexp_extract(period_desc, '^([0-9]{4}) Quarter ([1-4])$', 2) AS INTEGER) - 1 AS qn
+  FROM filing_period WHERE regexp_matches(period_desc, '^([0-9]{4}) Quarter ([1-4])$')
+), filed AS (
+  SELECT DISTINCT f.filer_id, q.qn, q.period_desc FROM filer_filings f JOIN q USING (period_id)
+), s AS (
+  SELECT filer_id, qn, period_desc, lag(qn) OVER (PARTITION BY filer_id ORDER BY qn) AS prev_q,
+         lag(period_desc) OVER (PARTITION BY filer_id ORDER BY qn) AS filed_before
+  FROM filed
+)
+SELECT filer_id, filed_before, period_desc AS filed_after, CAST(qn - prev_q - 1 AS BIGINT) AS missing_quarters
+FROM s WHERE qn - prev_q > 1
+"""

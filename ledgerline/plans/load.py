@@ -257,6 +257,21 @@ def reject_rate_by_table(classified: DataFrame) -> DataFrame:
                       .alias("reject_share"))
 
 
+def reject_rate_by_snapshot(classified: DataFrame) -> DataFrame:
+    """Per target and snapshot: data lines, rejected lines and the reject share.
+
+    Shows whether one day's export is worse than the others before its
+    tables replace the previous day's.
+    """
+    from ..functions.dates import snapshot_date
+    data = data_lines(classified).where(F.col("target").isNotNull())
+    per = data.groupBy("target", snapshot_date(F.col("path")).alias("snapshot")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    return per.select("target", "snapshot", "lines", "rejected",
+                      F.when(F.col("lines") > 0, F.col("rejected") / F.col("lines")).otherwise(F.lit(0.0))
+                      .alias("reject_share"))
+
+
 # ---- per-step views of the same pipeline ---------------------------------------
 
 def stitched_lines(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
@@ -403,6 +418,10 @@ def reject_rate_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_rate_by_table(_classified(spark, data_dir))
 
 
+def reject_rate_by_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reject_rate_by_snapshot(_classified(spark, data_dir))
+
+
 def load_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time=None) -> DataFrame:
     """Load the folder's export lines into a fresh output folder; return the per-file summary."""
     target = out_dir or run_dir(spark, "load_export")

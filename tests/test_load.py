@@ -215,3 +215,10 @@ def test_schema_text_round_trip(tmp_path):
     assert schemas.register_schema_file(str(path), reg) == ["ballot_measures"]
     cols = reg["ballot_measures"]
     assert len(cols) == 6 and cols[0].name == "election_date" and cols[0].kind == "date"
+
+
+def test_reject_rate_by_snapshot_adds_up(case):
+    _, _, classified, expected = case
+    rows = L.reject_rate_by_snapshot(classified).collect()
+    assert sum(r["rejected"] for r in rows) == sum(len(e["reasons"]) for e in expected.values())
+    assert sum(r["lines"] for r in rows) == sum(e["num_loaded"] + len(e["reasons"]) for e in expected.values())

@@ -17,6 +17,7 @@ CASES = [
     (filings.period_labels_job, filings.PERIOD_LABELS_SQL, False),
     (filings.filer_name_history_job, filings.FILER_NAME_HISTORY_SQL, False),
     (filings.filers_without_names_job, filings.FILERS_WITHOUT_NAMES_SQL, False),
+    (filings.filer_activity_gaps_job, filings.FILER_ACTIVITY_GAPS_SQL, False),
     (amounts.max_amendment_job, amounts.MAX_AMENDMENT_SQL, False),
     (amounts.amendment_sums_job, amounts.AMENDMENT_SUMS_SQL, False),
     (amounts.filing_totals_job, amounts.FILING_TOTALS_SQL, False),
