@@ -210,7 +210,8 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     spark = lines.sparkSession
     reg = schemas.REGISTRY if registry is None else registry
     staging = f"{out_dir}/_staging/classified"
-    classify_lines(prepare_lines(lines, reg, rules), strict).write.mode("overwrite").parquet(staging)
+    classify_lines(prepare_lines(lines, reg, rules), strict).write.mode("overwrite") \
+        .partitionBy("target").parquet(staging)
     classified = spark.read.parquet(staging)
 
     summary = load_summary(classified)
@@ -222,7 +223,8 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
               .groupBy("target").agg(F.max_by("_file", "_folder").alias("_file")))
     for row in newest.collect():
         path, header = row["_file"]["path"], list(row["_file"]["header"])
-        rows = typed_rows(classified.where(F.col("path") == path), row["target"], reg, header)
+        own = classified.where((F.col("target") == row["target"]) & (F.col("path") == path))
+        rows = typed_rows(own, row["target"], reg, header)
         rows.drop("path", "line_no").write.mode("overwrite").parquet(f"{out_dir}/tables/{row['target']}")
 
     reject_report(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")
