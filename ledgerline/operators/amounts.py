@@ -195,7 +195,7 @@ def amendment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return amendment_history(_schedules(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) for the jobs above --------------------------------
+# ---- the same results stated as SQL (DuckDB), checked by the tests ----------
 
 _LATEST_ITEMS_SQL = """
 WITH items AS (

@@ -14,7 +14,7 @@ from ..functions.text import contributor_key, has_contributor
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Heavy-hitter share and the error the contract of the report allows.
+# Heavy-hitter share, and the error the report may make (this exact count makes none).
 TOP_SHARE = 0.001
 TOP_ERROR = 0.0002
 
@@ -157,7 +157,7 @@ def contributor_name_matching_job(spark: SparkSession, data_dir: str) -> DataFra
     return contributor_name_matching(_rcpt(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) for the exact jobs above --------------------------
+# ---- the exact jobs above stated as SQL (DuckDB), checked by the tests ------
 
 _KEY = """upper(trim(coalesce(ctrib_naml, ''))) || '|' || upper(trim(coalesce(ctrib_namf, ''))) || '|'
        || coalesce(substring(trim(ctrib_zip4), 1, 5), '')"""

@@ -275,7 +275,7 @@ def filers_without_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return filers_without_names(ff, fn)
 
 
-# ---- reference SQL (DuckDB) for the jobs above --------------------------------
+# ---- the same results stated as SQL (DuckDB), checked by the tests ----------
 
 _RANGE = f"filing_date BETWEEN DATE '{REPORT_FROM}' AND DATE '{REPORT_TO}'"
 

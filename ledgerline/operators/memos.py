@@ -100,7 +100,7 @@ def memo_text_for_filing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return memo_text_for_filing(_citing(spark, data_dir), tb.read_table(spark, data_dir, tb.MEMOS), filings)
 
 
-# ---- reference SQL (DuckDB) for the jobs above --------------------------------
+# ---- the same results stated as SQL (DuckDB), checked by the tests ----------
 
 _REFS = """(SELECT memo_refno AS ref_no FROM rcpt UNION SELECT memo_refno FROM expn
             UNION SELECT memo_refno FROM debt)"""

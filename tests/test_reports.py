@@ -1,4 +1,4 @@
-"""Report jobs compared with their reference SQL on the sf0.01 tables and the odd tables."""
+"""Report jobs compared with SQL stating their results, on the sf0.01 tables and the odd tables."""
 
 import pytest
 
