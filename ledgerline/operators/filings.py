@@ -125,24 +125,32 @@ def filing_report(filings: DataFrame, names: DataFrame, periods: DataFrame, form
         F.coalesce("total", F.lit(0).cast(SUM_TYPE)).alias("total"))
 
 
-def browse_results(report: DataFrame, search: str = "", offset: int = 0, limit: int = 50) -> DataFrame:
-    """Search, sort and page a filing report.
-
-    Keeps rows whose name, form, form name, filer type or period contains
-    ``search`` ignoring case; orders by total descending then filer_id, and
-    returns positions offset+1 .. offset+limit.  Only offset+limit rows per
-    task survive the top-k sort, so paging does not sort the whole report.
+# Default browse view of the filing report: biggest money first, columns searched, columns shown.
+BROWSE_ORDER = (("total", True), ("filer_id", False))
+BROWSE_SEARCHED = ("name", "form_id", "form_name", "filer_type", "period")
+BROWSE_SHOWN = ("filer_id", "filing_id", "name", "form_id", "total")
+
+
+def browse_results(report: DataFrame, search: str = "", offset: int = 0, limit: int = 50,
+                   order=BROWSE_ORDER, searched=BROWSE_SEARCHED, shown=BROWSE_SHOWN) -> DataFrame:
+    """Search, sort and page any report.
+
+    Keeps rows where one of the ``searched`` columns contains ``search``
+    ignoring case (an empty search keeps all); orders by ``order``, a list of
+    (column, descending) pairs; returns positions offset+1 .. offset+limit
+    with the ``shown`` columns.  Only offset+limit rows per task survive the
+    top-k sort, so paging never sorts the whole report.  The defaults browse
+    the filing report; the load status browses by ``(("target", False),)``.
     """
     needle = F.lower(F.lit(search))
     hit = F.lit(False)
-    for c in ("name", "form_id", "form_name", "filer_type", "period"):
-        hit = hit | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
+    for c in searched:
+        hit = hit | F.coalesce(F.lower(F.col(c).cast("string")).contains(needle), F.lit(False))
     kept = report.where(hit) if search else report
-    order = [F.col("total").desc(), F.col("filer_id").asc()]
-    page = kept.orderBy(*order).limit(offset + limit)
-    numbered = page.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return numbered.where(F.col("position") > offset).select(
-        "position", "filer_id", "filing_id", "name", "form_id", "total")
+    sort = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
+    page = kept.orderBy(*sort).limit(offset + limit)
+    numbered = page.withColumn("position", F.row_number().over(Window.orderBy(*sort)).cast("long"))
+    return numbered.where(F.col("position") > offset).select("position", *shown)
 
 
 def filer_names(names: DataFrame) -> DataFrame:

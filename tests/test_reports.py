@@ -53,3 +53,15 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, job, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql, ordered)
+
+
+def test_browse_any_report_by_any_column(spark, sf001):
+    status = imports.import_status_job(spark, sf001)
+    page = filings.browse_results(status, search="", offset=2, limit=3, order=(("target", False),),
+                                  searched=("target",), shown=("target", "filename")).collect()
+    targets = sorted(r["target"] for r in status.collect())
+    assert [r["target"] for r in page] == targets[2:5]
+    assert [r["position"] for r in page] == [3, 4, 5]
+    hits = filings.browse_results(status, search="RCPT", offset=0, limit=10, order=(("target", False),),
+                                  searched=("target",), shown=("target",)).collect()
+    assert [r["target"] for r in hits] == ["rcpt"]
