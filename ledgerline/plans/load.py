@@ -462,3 +462,62 @@ def load_cvr2_registration_file_job(spark: SparkSession, data_dir: str, paths=No
 def load_filer_filings_file_job(spark: SparkSession, data_dir: str, paths=None) -> DataFrame:
     return load_file(_lines(spark, data_dir), "filer_filings", paths)
 
+
+
+# ---- the line-level steps stated as SQL (DuckDB), checked by the tests -------------
+
+_SPLIT_SQL = r"""
+WITH s AS (
+  SELECT path, line_no, try(decode(line)) IS NOT NULL AS utf8_ok,
+         CASE WHEN try(decode(line)) IS NOT NULL
+              THEN string_split(regexp_replace(try(decode(line)), '^\r+|\r+$', '', 'g'), chr(9)) END AS fields,
+         lower(regexp_extract(path, '([^/]+)_CD\.TSV$', 1)) AS target
+  FROM export_lines
+)"""
+
+SCAN_TSV_LINES_SQL = _SPLIT_SQL + "\nSELECT path, line_no, utf8_ok, fields FROM s"
+
+BLANK_TO_NULL_SQL = _SPLIT_SQL + """
+SELECT path, line_no, list_transform(fields, lambda x: nullif(x, '')) AS fields FROM s
+WHERE utf8_ok AND line_no > 1
+"""
+
+BIND_HEADER_SQL = _SPLIT_SQL + """
+, h AS (SELECT path, list_transform(fields, lambda x: lower(x)) AS header FROM s WHERE line_no = 1 AND utf8_ok)
+SELECT s.path, s.line_no, CAST(p AS INTEGER) AS column_pos, h.header[p] AS column_name, s.fields[p] AS value
+FROM s JOIN h USING (path), generate_series(1, len(h.header)) g(p)
+WHERE s.line_no > 1 AND s.utf8_ok
+"""
+
+STITCH_BROKEN_ROWS_SQL = _SPLIT_SQL + """
+, r AS (
+  SELECT *, lead(fields) OVER w AS next_fields, lead(line_no) OVER w AS next_no,
+         lag(fields) OVER w AS prev_fields, lag(line_no) OVER w AS prev_no
+  FROM s WINDOW w AS (PARTITION BY path ORDER BY line_no)
+), m AS (
+  SELECT *,
+    coalesce(line_no > 1 AND next_no = line_no + 1 AND (
+      (target = 'filername' AND len(fields) = 6 AND len(next_fields) = 12)
+      OR (target = 'names' AND len(fields) = 2 AND len(next_fields) = 9)), false) AS is_head,
+    coalesce(prev_no > 1 AND prev_no = line_no - 1 AND (
+      (target = 'filername' AND len(prev_fields) = 6 AND len(fields) = 12)
+      OR (target = 'names' AND len(prev_fields) = 2 AND len(fields) = 9)), false) AS is_tail
+  FROM r
+)
+SELECT path, line_no, CASE WHEN is_head THEN list_concat(fields, next_fields[2:]) ELSE fields END AS fields
+FROM m WHERE NOT is_tail
+"""
+
+DROP_STRAY_FIELD_SQL = _SPLIT_SQL + """
+, h AS (SELECT path, len(fields) AS w FROM s WHERE line_no = 1 AND utf8_ok)
+, c AS (
+  SELECT s.path, s.line_no, s.fields,
+         coalesce(s.line_no > 1 AND len(s.fields) = h.w + 1 AND s.fields[8] = ''
+                  AND regexp_full_match(s.fields[9], '[CLE]?[0-9]+'), false) AS changed
+  FROM s JOIN h USING (path)
+  WHERE s.utf8_ok AND s.target = 'cvr2_registration'
+)
+SELECT path, line_no, CASE WHEN changed THEN list_concat(fields[1:7], fields[9:]) ELSE fields END AS fields,
+       changed
+FROM c
+"""

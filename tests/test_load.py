@@ -222,3 +222,14 @@ def test_reject_rate_by_snapshot_adds_up(case):
     rows = L.reject_rate_by_snapshot(classified).collect()
     assert sum(r["rejected"] for r in rows) == sum(len(e["reasons"]) for e in expected.values())
     assert sum(r["lines"] for r in rows) == sum(e["num_loaded"] + len(e["reasons"]) for e in expected.values())
+
+
+@pytest.mark.parametrize("job,sql", [
+    (L.scan_tsv_lines_job, L.SCAN_TSV_LINES_SQL), (L.blank_to_null_job, L.BLANK_TO_NULL_SQL),
+    (L.bind_header_job, L.BIND_HEADER_SQL), (L.stitch_broken_rows_job, L.STITCH_BROKEN_ROWS_SQL),
+    (L.drop_stray_field_job, L.DROP_STRAY_FIELD_SQL)], ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_line_steps_match_sql(spark, request, folder, job, sql):
+    from .oracle import assert_matches_sql
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
