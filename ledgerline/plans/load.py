@@ -521,3 +521,52 @@ SELECT path, line_no, CASE WHEN changed THEN list_concat(fields[1:7], fields[9:]
        changed
 FROM c
 """
+
+
+def _declared_values_sql() -> str:
+    rows = ", ".join(f"('{t}', '{c.name}', '{c.kind}')" for t, cols in schemas.REGISTRY.items() for c in cols)
+    return f"(VALUES {rows}) AS d(target, column_name, kind)"
+
+
+_MDY_ISO_SQL = r"""(regexp_extract({v}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})', 3) || '-'
+  || lpad(regexp_extract({v}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})', 1), 2, '0') || '-'
+  || lpad(regexp_extract({v}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})', 2), 2, '0'))"""
+_IS_MDY_SQL = r"regexp_matches({v}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')"
+
+_CONVERTS_SQL = r"""(v IS NULL
+  OR (kind = 'int' AND regexp_full_match(trim(v), '-?[0-9]+') AND try_cast(trim(v) AS INTEGER) IS NOT NULL)
+  OR (kind = 'bigint' AND regexp_full_match(trim(v), '-?[0-9]+') AND try_cast(trim(v) AS BIGINT) IS NOT NULL)
+  OR (kind = 'decimal' AND regexp_full_match(trim(v), '-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})')
+      AND try_cast(trim(v) AS DECIMAL(12,2)) IS NOT NULL)
+  OR (kind IN ('date', 'datetime') AND (
+      (regexp_full_match(trim(v), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(trim(v), '%Y-%m-%d') IS NOT NULL)
+      OR (""" + _IS_MDY_SQL.format(v="trim(v)").replace("{{", "{").replace("}}", "}") + """
+          AND try_strptime(""" + _MDY_ISO_SQL.format(v="trim(v)").replace("{{", "{").replace("}}", "}") + """,
+                           '%Y-%m-%d') IS NOT NULL)))
+  OR kind IS NULL OR kind IN ('varchar', 'char'))"""
+
+APPLY_SCHEMA_SQL = _SPLIT_SQL + f"""
+, h AS (SELECT path, list_transform(fields, lambda x: lower(x)) AS header FROM s WHERE line_no = 1 AND utf8_ok)
+, cells AS (
+  SELECT s.path, s.line_no, p, h.header[p] AS column_name, nullif(s.fields[p], '') AS v, d.kind
+  FROM s JOIN h USING (path) CROSS JOIN generate_series(1, len(h.header)) g(p)
+  LEFT JOIN {_declared_values_sql()} ON d.target = s.target AND d.column_name = h.header[p]
+  WHERE s.line_no > 1 AND s.utf8_ok AND len(s.fields) = len(h.header)
+)
+SELECT path, line_no, coalesce(list(column_name ORDER BY p) FILTER (WHERE NOT {_CONVERTS_SQL}), []) AS bad_columns
+FROM cells GROUP BY path, line_no
+"""
+
+NORMALIZE_DATES_SQL = _SPLIT_SQL + f"""
+, h AS (SELECT path, list_transform(fields, lambda x: lower(x)) AS header FROM s WHERE line_no = 1 AND utf8_ok)
+, cells AS (
+  SELECT s.path, s.line_no, p, s.fields[p] AS f, d.kind
+  FROM s LEFT JOIN h USING (path) CROSS JOIN generate_series(1, len(s.fields)) g(p)
+  LEFT JOIN {_declared_values_sql()} ON d.target = s.target AND d.column_name = h.header[p]
+  WHERE s.line_no > 1 AND s.utf8_ok
+)
+SELECT path, line_no,
+       list(CASE WHEN kind IN ('date', 'datetime') AND {_IS_MDY_SQL.format(v='f').replace('{{', '{').replace('}}', '}')}
+                 THEN {_MDY_ISO_SQL.format(v='f').replace('{{', '{').replace('}}', '}')} ELSE f END ORDER BY p) AS fields
+FROM cells GROUP BY path, line_no
+"""
