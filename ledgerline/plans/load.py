@@ -570,3 +570,47 @@ SELECT path, line_no,
                  THEN {_MDY_ISO_SQL.format(v='f').replace('{{', '{').replace('}}', '}')} ELSE f END ORDER BY p) AS fields
 FROM cells GROUP BY path, line_no
 """
+
+
+def _typed_load_sql(target: str) -> str:
+    """Typed rows of one target's files as SQL, for targets whose only repair is stitching."""
+    cols = schemas.REGISTRY[target]
+    checks, outs = [], []
+    for c in cols:
+        raw = f"r.fields[list_position(h.header, '{c.name}')]"
+        v = f"nullif({raw}, '')"
+        if c.kind in ("date", "datetime"):
+            v = f"nullif(CASE WHEN {_IS_MDY_SQL.format(v=raw)} THEN {_MDY_ISO_SQL.format(v=raw)} ELSE {raw} END, '')"
+        t = f"trim({v})"
+        if c.kind == "varchar":
+            checks.append(f"coalesce(length({v}) <= {c.length}, true)")
+            outs.append(f"{v} AS {c.name}")
+        elif c.kind == "int":
+            checks.append(f"({v} IS NULL OR (regexp_full_match({t}, '-?[0-9]+') "
+                          f"AND try_cast({t} AS INTEGER) IS NOT NULL))")
+            outs.append(f"CAST({t} AS INTEGER) AS {c.name}")
+        elif c.kind == "date":
+            checks.append(f"({v} IS NULL OR (regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                          f"AND try_strptime({t}, '%Y-%m-%d') IS NOT NULL))")
+            outs.append(f"CAST(strptime({t}, '%Y-%m-%d') AS DATE) AS {c.name}")
+        else:
+            outs.append(f"{v} AS {c.name}")
+    valid = " AND ".join(checks) if checks else "true"
+    stitched = STITCH_BROKEN_ROWS_SQL.replace("SELECT path, line_no, CASE WHEN is_head",
+                                              "SELECT path, line_no, target, CASE WHEN is_head")
+    return f"""
+WITH stitched AS ({stitched}),
+h AS (SELECT path, list_transform(fields, lambda x: lower(x)) AS header FROM stitched WHERE line_no = 1),
+r AS (
+  SELECT st.path, st.line_no, st.fields FROM stitched st JOIN h USING (path)
+  WHERE st.target = '{target}' AND st.line_no > 1 AND st.fields IS NOT NULL AND len(st.fields) = len(h.header)
+)
+SELECT r.path, r.line_no, {", ".join(outs)}
+FROM r JOIN h USING (path)
+WHERE {valid}
+"""
+
+
+LOAD_FILER_FILINGS_FILE_SQL = _typed_load_sql("filer_filings")
+LOAD_FILERNAME_FILE_SQL = _typed_load_sql("filername")
+LOAD_NAMES_FILE_SQL = _typed_load_sql("names")

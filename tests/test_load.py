@@ -228,7 +228,9 @@ def test_reject_rate_by_snapshot_adds_up(case):
     (L.scan_tsv_lines_job, L.SCAN_TSV_LINES_SQL), (L.blank_to_null_job, L.BLANK_TO_NULL_SQL),
     (L.bind_header_job, L.BIND_HEADER_SQL), (L.stitch_broken_rows_job, L.STITCH_BROKEN_ROWS_SQL),
     (L.drop_stray_field_job, L.DROP_STRAY_FIELD_SQL), (L.apply_schema_job, L.APPLY_SCHEMA_SQL),
-    (L.normalize_dates_job, L.NORMALIZE_DATES_SQL)], ids=lambda x: getattr(x, "__name__", "sql"))
+    (L.normalize_dates_job, L.NORMALIZE_DATES_SQL), (L.load_filer_filings_file_job, L.LOAD_FILER_FILINGS_FILE_SQL),
+    (L.load_filername_file_job, L.LOAD_FILERNAME_FILE_SQL), (L.load_names_file_job, L.LOAD_NAMES_FILE_SQL)],
+    ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_line_steps_match_sql(spark, request, folder, job, sql):
     from .oracle import assert_matches_sql
