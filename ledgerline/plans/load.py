@@ -614,3 +614,27 @@ WHERE {valid}
 LOAD_FILER_FILINGS_FILE_SQL = _typed_load_sql("filer_filings")
 LOAD_FILERNAME_FILE_SQL = _typed_load_sql("filername")
 LOAD_NAMES_FILE_SQL = _typed_load_sql("names")
+
+
+TRIM_TRAILING_FIELDS_SQL = _SPLIT_SQL + r"""
+, c AS (
+  SELECT path, line_no, fields,
+         CASE target WHEN 'rcpt' THEN 63 WHEN 'cvr_campaign_disclosure' THEN 86 END AS w,
+         coalesce(line_no > 1 AND CASE target
+           WHEN 'rcpt' THEN len(fields) > 63 AND regexp_full_match(fields[1], '[0-9]+')
+                AND regexp_full_match(fields[6], '[0-9]+') AND regexp_full_match(fields[21], '[0-9]+')
+                AND regexp_full_match(fields[22], '[0-9]+')
+           WHEN 'cvr_campaign_disclosure' THEN len(fields) > 86 AND fields[38] IN ('Y', 'N')
+                AND fields[39] IN ('Y', 'N') AND fields[40] IN ('Y', 'N') AND fields[41] IN ('Y', 'N')
+         END, false) AS applies
+  FROM s WHERE utf8_ok AND target IN ('rcpt', 'cvr_campaign_disclosure')
+), t AS (
+  SELECT *, coalesce(len(fields) - list_position(list_reverse(list_transform(fields, lambda x: x <> '')), true) + 1,
+                     0) AS last_text
+  FROM c
+)
+SELECT path, line_no,
+       CASE WHEN applies THEN fields[1:greatest(w, last_text)] ELSE fields END AS fields,
+       applies AND greatest(w, last_text) < len(fields) AS changed
+FROM t
+"""

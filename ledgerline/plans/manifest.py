@@ -95,3 +95,14 @@ def register_new_files_job(spark: SparkSession, data_dir: str, manifest_dir: str
     target = manifest_dir or f"{run_dir(spark, 'manifest')}/export_files"
     return register_into(tb.read_table(spark, data_dir, tb.EXPORT_LINES), target,
                          tb.read_table(spark, data_dir, tb.MANIFEST))
+
+
+# ---- the same results stated as SQL (DuckDB), checked by the tests ----------
+
+FILE_MANIFEST_SQL = r"""
+SELECT path AS filename, CAST(sum(octet_length(line) + 1) AS BIGINT) AS num_bytes, count(*) AS num_lines,
+       sha1(list_reduce(list(line || '\x0A'::BLOB ORDER BY line_no), lambda a, b: a || b)) AS sha1_digest,
+       lower(nullif(regexp_extract(path, '([^/]+)_CD\.TSV$', 1), '')) AS target,
+       try_strptime(regexp_extract(split_part(path, '/', 2), '^data_(\d{8})$', 1), '%Y%m%d')::DATE AS snapshot
+FROM export_lines GROUP BY path
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import tables as tb
 from ledgerline.operators.repair import PRESET_RULES, realign_name_fields, naml_positions
 from ledgerline.plans import load as L
+from ledgerline.plans import manifest as M
 
 from . import brute_load
 
@@ -229,7 +230,8 @@ def test_reject_rate_by_snapshot_adds_up(case):
     (L.bind_header_job, L.BIND_HEADER_SQL), (L.stitch_broken_rows_job, L.STITCH_BROKEN_ROWS_SQL),
     (L.drop_stray_field_job, L.DROP_STRAY_FIELD_SQL), (L.apply_schema_job, L.APPLY_SCHEMA_SQL),
     (L.normalize_dates_job, L.NORMALIZE_DATES_SQL), (L.load_filer_filings_file_job, L.LOAD_FILER_FILINGS_FILE_SQL),
-    (L.load_filername_file_job, L.LOAD_FILERNAME_FILE_SQL), (L.load_names_file_job, L.LOAD_NAMES_FILE_SQL)],
+    (L.load_filername_file_job, L.LOAD_FILERNAME_FILE_SQL), (L.load_names_file_job, L.LOAD_NAMES_FILE_SQL),
+    (L.trim_trailing_fields_job, L.TRIM_TRAILING_FIELDS_SQL), (M.file_manifest_job, M.FILE_MANIFEST_SQL)],
     ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_line_steps_match_sql(spark, request, folder, job, sql):
