@@ -106,3 +106,11 @@ SELECT path AS filename, CAST(sum(octet_length(line) + 1) AS BIGINT) AS num_byte
        try_strptime(regexp_extract(split_part(path, '/', 2), '^data_(\d{8})$', 1), '%Y%m%d')::DATE AS snapshot
 FROM export_lines GROUP BY path
 """
+
+REGISTER_NEW_FILES_SQL = f"""
+WITH m AS ({FILE_MANIFEST_SQL}),
+fresh AS (SELECT * FROM m WHERE filename NOT IN (SELECT filename FROM export_files))
+SELECT (SELECT coalesce(max(pk), 0) FROM export_files) + row_number() OVER (ORDER BY filename) AS pk,
+       filename, num_bytes, strftime(snapshot, '%Y-%m-%d') AS last_mod, num_lines, sha1_digest, target
+FROM fresh
+"""

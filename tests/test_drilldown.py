@@ -86,3 +86,8 @@ def test_register_new_files_twice_adds_nothing(spark, odd, scratch):
         seed.select(F.col("filename").alias("path")), "path", "left_anti").count()
     assert min(r["pk"] for r in first) == seed.agg(F.max("pk")).first()[0] + 1
     assert M.register_into(lines, target, seed).count() == 0
+
+
+def test_register_new_files_job_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(M.register_new_files_job(spark, d), d, M.REGISTER_NEW_FILES_SQL)
