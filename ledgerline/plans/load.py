@@ -290,6 +290,7 @@ def _raw_with_headers(lines: DataFrame, registry=None) -> DataFrame:
 
 
 def stray_field_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
+    """Lines of the stray-field files (header included) after the stray-field repair, with a changed flag."""
     rows = _raw_with_headers(lines).where(F.col("target").isin(*rules.stray_targets))
     fixed = F.when(F.col("line_no") > 1, drop_stray_field(F.col("fields"), F.col("target"), F.col("width"), rules)) \
         .otherwise(F.col("fields"))
@@ -298,6 +299,7 @@ def stray_field_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> Dat
 
 
 def patch_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
+    """Lines of the patched file (header included) after deleting listed surplus fields, with a changed flag."""
     rows = _raw_with_headers(lines).where(F.col("target") == rules.patch_target)
     fixed = F.when(F.col("line_no") > 1, patch_known_rows(F.col("fields"), F.col("target"), F.col("width"), rules)) \
         .otherwise(F.col("fields"))
@@ -306,6 +308,7 @@ def patch_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame
 
 
 def trim_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
+    """Lines of the trimmed files (header included) after dropping surplus trailing fields, with a changed flag."""
     targets = [r.target for r in rules.trims]
     rows = _raw_with_headers(lines).where(F.col("target").isin(*targets))
     fixed = F.when(F.col("line_no") > 1, trim_trailing_fields(F.col("fields"), F.col("target"), rules)) \
@@ -315,6 +318,7 @@ def trim_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
 
 
 def realign_view(lines: DataFrame) -> DataFrame:
+    """Data lines of every file after deleting empty runs before last-name columns, with a changed flag."""
     rows = _raw_with_headers(lines).where(F.col("line_no") > 1)
     fixed = realign_name_fields(F.col("fields"), F.col("width"), F.col("naml_pos"))
     return rows.select("path", "line_no", fixed.alias("_f"), "fields").select(
@@ -322,6 +326,7 @@ def realign_view(lines: DataFrame) -> DataFrame:
 
 
 def check_width(classified: DataFrame) -> DataFrame:
+    """Per data record after all repairs: its width, the header's width, and whether they agree."""
     rows = data_lines(classified).where(F.col("utf8_ok"))
     return rows.select("path", "line_no", F.size("repaired").alias("width_now"), F.col("width").alias("expected")) \
         .select("path", "line_no", F.col("width_now").cast("int").alias("width"),
@@ -330,23 +335,27 @@ def check_width(classified: DataFrame) -> DataFrame:
 
 
 def normalize_dates_view(lines: DataFrame) -> DataFrame:
+    """Data lines as split, with M/D/YYYY values in declared date columns rewritten as yyyy-MM-dd."""
     rows = _raw_with_headers(lines).where(F.col("line_no") > 1)
     kinds = F.coalesce(F.col("kinds"), F.array().cast("array<string>"))
     return rows.select("path", "line_no", normalize_dates(F.col("fields"), kinds).alias("fields"))
 
 
 def blank_to_null_view(lines: DataFrame) -> DataFrame:
+    """Data lines as split, with exactly empty fields turned into NULL."""
     rows = _raw_with_headers(lines).where(F.col("line_no") > 1)
     return rows.select("path", "line_no", blank_to_null(F.col("fields")).alias("fields"))
 
 
 def validate_types_view(classified: DataFrame) -> DataFrame:
+    """Per repaired record of the header's width: how many values break their declared shape."""
     rows = data_lines(classified).where(F.col("utf8_ok") & (F.size("repaired") == F.col("width")))
     return rows.select("path", "line_no", F.col("violations").cast("int").alias("violations"),
                        (F.col("violations") == 0).alias("ok"))
 
 
 def apply_schema_view(lines: DataFrame, registry=None) -> DataFrame:
+    """Per data line of the header's width, as split: the columns whose text will not convert."""
     rows = _raw_with_headers(lines, registry).where((F.col("line_no") > 1) & (F.size("fields") == F.col("width")))
     values = blank_to_null(F.col("fields"))
     kinds = F.coalesce(F.col("kinds"), F.array_repeat(F.lit(None).cast("string"), F.col("width")))
