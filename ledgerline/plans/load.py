@@ -211,7 +211,7 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     reg = schemas.REGISTRY if registry is None else registry
     staging = f"{out_dir}/_staging/classified"
     classify_lines(prepare_lines(lines, reg, rules), strict).write.mode("overwrite") \
-        .partitionBy("target").parquet(staging)
+        .option("partitionOverwriteMode", "static").partitionBy("target").parquet(staging)
     classified = spark.read.parquet(staging)
 
     summary = load_summary(classified)
@@ -232,8 +232,8 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     log = load_log if load_log is not None else spark.createDataFrame([], "pk bigint")
     when = F.lit(load_time) if load_time is not None else default_load_time(lines)
     audit = import_audit(summary, failed, log, when)
-    audit.withColumn("load_run", F.date_format("import_dt", "yyyyMMddHHmmss")) \
-        .write.mode("overwrite").partitionBy("load_run").parquet(f"{out_dir}/file_imports")
+    audit.withColumn("load_run", F.date_format("import_dt", "yyyyMMddHHmmss")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("load_run").parquet(f"{out_dir}/file_imports")
     return summary.select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
 
 

@@ -238,3 +238,22 @@ def test_line_steps_match_sql(spark, request, folder, job, sql):
     from .oracle import assert_matches_sql
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_second_load_into_same_folder_keeps_earlier_audit_rows(spark, scratch, sf001):
+    from pyspark.sql import SparkSession
+    out = f"{scratch}/load-two-days"
+    lines = tb.read_table(spark, sf001, "export_lines")
+    first_day = lines.where(F.col("path").contains("data_20230102"))
+    second_day = lines.where(F.col("path").contains("data_20230103"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        L.load_export(first_day, out, None, "2023-01-02 06:00:00")
+        L.load_export(second_day, out, None, "2023-01-03 06:00:00")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    audit = spark.read.parquet(f"{out}/file_imports")
+    assert audit.select("load_run").distinct().count() == 2
+    assert audit.count() == lines.select("path").distinct().count()
+    staged = spark.read.parquet(f"{out}/_staging/classified")
+    assert staged.where(F.col("path").contains("data_20230102")).count() == 0
