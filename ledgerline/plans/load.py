@@ -647,3 +647,130 @@ SELECT path, line_no,
        applies AND greatest(w, last_text) < len(fields) AS changed
 FROM t
 """
+
+
+REALIGN_NAME_FIELDS_SQL = r"""
+WITH RECURSIVE s AS (
+  SELECT path, line_no, try(decode(line)) IS NOT NULL AS utf8_ok,
+         CASE WHEN try(decode(line)) IS NOT NULL
+              THEN string_split(regexp_replace(try(decode(line)), '^\r+|\r+$', '', 'g'), chr(9)) END AS fields
+  FROM export_lines
+), h AS (
+  SELECT path, list_transform(fields, lambda x: lower(x)) AS header FROM s WHERE line_no = 1 AND utf8_ok
+), base AS (
+  SELECT s.path, s.line_no, s.fields AS orig, s.fields AS f, len(s.fields) - len(h.header) AS sur,
+         list_filter(range(0, len(h.header)), lambda i: suffix(h.header[i + 1], '_naml')) AS pos
+  FROM s JOIN h USING (path) WHERE s.line_no > 1 AND s.utf8_ok
+), fold(path, line_no, orig, f, sur, pos, k) AS (
+  SELECT path, line_no, orig, f, sur, pos, 1 FROM base
+  UNION ALL
+  SELECT path, line_no, orig,
+         CASE WHEN ok THEN list_concat(f[1:p], f[p + run + 1:]) ELSE f END,
+         CASE WHEN ok THEN sur - run ELSE sur END, pos, k + 1
+  FROM (
+    SELECT *, coalesce(f[p + 1] = '' AND first_text > 0 AND first_text - 1 <= sur, false) AS ok,
+           first_text - 1 AS run
+    FROM (
+      SELECT *, pos[k] AS p,
+             coalesce(list_position(list_transform(f[pos[k] + 1:], lambda x: x <> ''), true), 0) AS first_text
+      FROM fold WHERE k <= len(pos) AND sur > 0
+    )
+  )
+)
+SELECT path, line_no, arg_max(f, k) AS fields, len(arg_max(f, k)) <> len(any_value(orig)) AS changed
+FROM fold GROUP BY path, line_no
+"""
+
+
+_REPAIRED_SQL = r"""
+, h AS (SELECT path, list_transform(fields, lambda x: lower(x)) AS header FROM stitched WHERE line_no = 1)
+, d AS (
+  SELECT st.path, st.line_no, st.target, st.fields AS f0, h.header
+  FROM stitched st JOIN h USING (path) WHERE st.line_no > 1 AND st.fields IS NOT NULL
+), r1 AS (
+  SELECT *, CASE WHEN target = 'cvr2_registration' AND len(f0) = len(header) + 1 AND f0[8] = ''
+                      AND regexp_full_match(f0[9], '[CLE]?[0-9]+') THEN list_concat(f0[1:7], f0[9:])
+                 ELSE f0 END AS f1
+  FROM d
+), r2 AS (
+  SELECT *, CASE WHEN target = 'cvr_registration' AND len(f1) = len(header) + 1
+                      AND ((f1[1] = '1719434' AND f1[2] = '0') OR (f1[1] = '2329423' AND f1[2] = '0'))
+                 THEN list_concat(f1[1:38], f1[40:]) ELSE f1 END AS f2
+  FROM r1
+), r3 AS (
+  SELECT *, coalesce(len(f2) - list_position(list_reverse(list_transform(f2, lambda x: x <> '')), true) + 1, 0)
+              AS last_text
+  FROM r2
+), r4 AS (
+  SELECT path, line_no, header,
+         CASE WHEN target = 'rcpt' AND len(f2) > 63 AND regexp_full_match(f2[1], '[0-9]+')
+                   AND regexp_full_match(f2[6], '[0-9]+') AND regexp_full_match(f2[21], '[0-9]+')
+                   AND regexp_full_match(f2[22], '[0-9]+') THEN f2[1:greatest(63, last_text)]
+              WHEN target = 'cvr_campaign_disclosure' AND len(f2) > 86 AND f2[38] IN ('Y', 'N')
+                   AND f2[39] IN ('Y', 'N') AND f2[40] IN ('Y', 'N') AND f2[41] IN ('Y', 'N')
+                   THEN f2[1:greatest(86, last_text)]
+              ELSE f2 END AS f
+  FROM r3
+), base AS (
+  SELECT path, line_no, header, f, len(f) - len(header) AS sur,
+         list_filter(range(0, len(header)), lambda i: suffix(header[i + 1], '_naml')) AS pos
+  FROM r4
+), fold(path, line_no, header, f, sur, pos, k) AS (
+  SELECT path, line_no, header, f, sur, pos, 1 FROM base
+  UNION ALL
+  SELECT path, line_no, header,
+         CASE WHEN ok THEN list_concat(f[1:p], f[p + run + 1:]) ELSE f END,
+         CASE WHEN ok THEN sur - run ELSE sur END, pos, k + 1
+  FROM (
+    SELECT *, coalesce(f[p + 1] = '' AND first_text > 0 AND first_text - 1 <= sur, false) AS ok,
+           first_text - 1 AS run
+    FROM (
+      SELECT *, pos[k] AS p,
+             coalesce(list_position(list_transform(f[pos[k] + 1:], lambda x: x <> ''), true), 0) AS first_text
+      FROM fold WHERE k <= len(pos) AND sur > 0
+    )
+  )
+), repaired AS (
+  SELECT path, line_no, any_value(header) AS header, arg_max(f, k) AS f FROM fold GROUP BY path, line_no
+)"""
+
+CHECK_WIDTH_SQL = "WITH RECURSIVE stitched AS (" + STITCH_BROKEN_ROWS_SQL.replace(
+    "SELECT path, line_no, CASE WHEN is_head", "SELECT path, line_no, target, CASE WHEN is_head") + ")" \
+    + _REPAIRED_SQL + """
+SELECT path, line_no, CAST(len(f) AS INTEGER) AS width, CAST(len(header) AS INTEGER) AS expected,
+       len(f) = len(header) AS ok
+FROM repaired
+"""
+
+
+def _declared_lengths_sql() -> str:
+    rows = ", ".join(f"('{t}', '{c.name}', '{c.kind}', {c.length if c.length is not None else 'NULL'})"
+                     for t, cols in schemas.REGISTRY.items() for c in cols)
+    return f"(VALUES {rows}) AS d(target, column_name, kind, max_len)"
+
+
+_VALUES_SQL = f"""
+, cells AS (
+  SELECT r.path, r.line_no, p, d.kind, d.max_len,
+         nullif(CASE WHEN d.kind IN ('date', 'datetime') AND {_IS_MDY_SQL.format(v='r.f[p]')}
+                     THEN {_MDY_ISO_SQL.format(v='r.f[p]')} ELSE r.f[p] END, '') AS v
+  FROM repaired r CROSS JOIN generate_series(1, len(r.header)) g(p)
+  LEFT JOIN {_declared_lengths_sql()}
+    ON d.target = lower(regexp_extract(r.path, '([^/]+)_CD\\.TSV$', 1)) AND d.column_name = r.header[p]
+  WHERE len(r.f) = len(r.header)
+)"""
+
+VALIDATE_TYPES_SQL = CHECK_WIDTH_SQL[:CHECK_WIDTH_SQL.rindex("SELECT path, line_no, CAST(len(f)")] \
+    .rstrip() + _VALUES_SQL + r"""
+, flagged AS (
+  SELECT path, line_no,
+         CASE WHEN v IS NULL THEN 0
+              WHEN kind = 'date' AND NOT regexp_full_match(trim(v), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 1
+              WHEN kind = 'varchar' AND length(v) > max_len THEN 1
+              WHEN kind = 'int' AND NOT regexp_full_match(trim(v), '-?[0-9]*') THEN 1
+              ELSE 0 END AS bad
+  FROM cells
+)
+SELECT path, line_no, CAST(sum(bad) AS INTEGER) AS violations, sum(bad) = 0 AS ok
+FROM flagged GROUP BY path, line_no
+"""

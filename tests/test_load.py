@@ -231,7 +231,9 @@ def test_reject_rate_by_snapshot_adds_up(case):
     (L.drop_stray_field_job, L.DROP_STRAY_FIELD_SQL), (L.apply_schema_job, L.APPLY_SCHEMA_SQL),
     (L.normalize_dates_job, L.NORMALIZE_DATES_SQL), (L.load_filer_filings_file_job, L.LOAD_FILER_FILINGS_FILE_SQL),
     (L.load_filername_file_job, L.LOAD_FILERNAME_FILE_SQL), (L.load_names_file_job, L.LOAD_NAMES_FILE_SQL),
-    (L.trim_trailing_fields_job, L.TRIM_TRAILING_FIELDS_SQL), (M.file_manifest_job, M.FILE_MANIFEST_SQL)],
+    (L.trim_trailing_fields_job, L.TRIM_TRAILING_FIELDS_SQL), (M.file_manifest_job, M.FILE_MANIFEST_SQL),
+    (L.realign_name_fields_job, L.REALIGN_NAME_FIELDS_SQL), (L.check_width_job, L.CHECK_WIDTH_SQL),
+    (L.validate_types_job, L.VALIDATE_TYPES_SQL)],
     ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_line_steps_match_sql(spark, request, folder, job, sql):
