@@ -774,3 +774,87 @@ VALIDATE_TYPES_SQL = CHECK_WIDTH_SQL[:CHECK_WIDTH_SQL.rindex("SELECT path, line_
 SELECT path, line_no, CAST(sum(bad) AS INTEGER) AS violations, sum(bad) = 0 AS ok
 FROM flagged GROUP BY path, line_no
 """
+
+
+_BREAKS_SQL = r"""(v IS NOT NULL AND (
+  (kind = 'date' AND NOT regexp_full_match(trim(v), '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+  OR (kind = 'varchar' AND length(v) > max_len)
+  OR (kind = 'int' AND NOT regexp_full_match(trim(v), '-?[0-9]*'))))"""
+
+_OUTCOME_SQL = CHECK_WIDTH_SQL[:CHECK_WIDTH_SQL.rindex("SELECT path, line_no, CAST(len(f)")].rstrip() \
+    + _VALUES_SQL + f"""
+, typed_bad AS (
+  SELECT path, line_no, bool_or({_BREAKS_SQL} OR NOT {_CONVERTS_SQL}) AS bad FROM cells GROUP BY path, line_no
+), schema_ok AS (
+  SELECT h.path, bool_and(d.kind IS NOT NULL) AS ok
+  FROM h CROSS JOIN unnest(h.header) AS u(column_name)
+  LEFT JOIN {_declared_values_sql()}
+    ON d.target = lower(regexp_extract(h.path, '([^/]+)_CD\\.TSV$', 1)) AND d.column_name = u.column_name
+  GROUP BY h.path
+), rec AS (
+  SELECT st.path, st.line_no, st.target,
+         CASE WHEN st.fields IS NULL THEN 'utf8'
+              WHEN NOT coalesce(so.ok, false) THEN 'schema'
+              WHEN len(r.f) <> len(r.header) THEN 'width'
+              WHEN tb.bad THEN 'type' END AS reason
+  FROM stitched st LEFT JOIN repaired r USING (path, line_no) LEFT JOIN typed_bad tb USING (path, line_no)
+  LEFT JOIN schema_ok so USING (path)
+  WHERE st.line_no > 1
+), per_file AS (
+  SELECT path, count(*) AS num_read, any_value(lower(nullif(regexp_extract(path, '([^/]+)_CD\\.TSV$', 1), '')))
+           AS target
+  FROM export_lines GROUP BY path
+)"""
+
+LOAD_EXPORT_SQL = _OUTCOME_SQL + """
+SELECT f.path, f.target, f.num_read, count(r.line_no) FILTER (WHERE r.reason IS NULL) AS num_loaded,
+       count(r.line_no) FILTER (WHERE r.reason IS NOT NULL) AS num_rejected,
+       f.num_read - 1 - count(r.line_no) AS num_absorbed
+FROM per_file f LEFT JOIN rec r USING (path)
+GROUP BY f.path, f.target, f.num_read
+"""
+
+REJECT_RATE_BY_TABLE_SQL = _OUTCOME_SQL + """
+, files AS (
+  SELECT target, count(*) AS files, sum(num_read) AS num_read FROM per_file WHERE target IS NOT NULL GROUP BY target
+), rej AS (
+  SELECT target, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE reason = 'utf8') AS utf8, count(*) FILTER (WHERE reason = 'width') AS width,
+         count(*) FILTER (WHERE reason = 'type') AS type
+  FROM rec WHERE target IS NOT NULL GROUP BY target
+)
+SELECT f.target, f.files, CAST(f.num_read AS BIGINT) AS num_read, coalesce(r.rejected, 0) AS rejected,
+       coalesce(r.utf8, 0) AS utf8, coalesce(r.width, 0) AS width, coalesce(r.type, 0) AS type,
+       CASE WHEN f.num_read - f.files > 0 THEN coalesce(r.rejected, 0) / (f.num_read - f.files) ELSE 0.0 END
+         AS reject_share
+FROM files f LEFT JOIN rej r USING (target)
+"""
+
+IMPORT_AUDIT_SQL = _OUTCOME_SQL + r"""
+, summary AS (
+  SELECT f.path, f.num_read, count(r.line_no) FILTER (WHERE r.reason IS NOT NULL) AS num_rejected
+  FROM per_file f LEFT JOIN rec r USING (path) GROUP BY f.path, f.num_read
+)
+SELECT (SELECT coalesce(max(pk), 0) FROM file_imports) + row_number() OVER (ORDER BY s.path) AS pk,
+       s.path AS filename,
+       CASE WHEN coalesce(so.ok, false) THEN s.num_read END AS num_read,
+       CASE WHEN coalesce(so.ok, false) THEN s.num_rejected END AS error_count,
+       CAST((SELECT max(try_strptime(regexp_extract(split_part(path, '/', 2), '^data_(\d{8})$', 1), '%Y%m%d'))
+             FROM export_lines) AS TIMESTAMP) AS import_dt
+FROM summary s LEFT JOIN schema_ok so USING (path)
+"""
+
+REJECT_REPORT_SQL = _OUTCOME_SQL + """
+, bad AS (
+  SELECT r.path, r.line_no, r.reason, p.header, p.f
+  FROM rec r LEFT JOIN repaired p USING (path, line_no) WHERE r.reason IS NOT NULL
+)
+SELECT path, line_no, 0 AS pos, NULL::VARCHAR AS column_name, NULL::VARCHAR AS value, reason
+FROM bad WHERE f IS NULL
+UNION ALL
+SELECT path, line_no, CAST(i AS INTEGER) AS pos,
+       CASE WHEN i < len(header) THEN header[i + 1] ELSE 'MISSING' END AS column_name,
+       CASE WHEN i < len(f) THEN f[i + 1] ELSE 'MISSING' END AS value, reason
+FROM bad CROSS JOIN range(0, greatest(len(header), len(f))) AS g(i)
+WHERE f IS NOT NULL
+"""

@@ -233,7 +233,9 @@ def test_reject_rate_by_snapshot_adds_up(case):
     (L.load_filername_file_job, L.LOAD_FILERNAME_FILE_SQL), (L.load_names_file_job, L.LOAD_NAMES_FILE_SQL),
     (L.trim_trailing_fields_job, L.TRIM_TRAILING_FIELDS_SQL), (M.file_manifest_job, M.FILE_MANIFEST_SQL),
     (L.realign_name_fields_job, L.REALIGN_NAME_FIELDS_SQL), (L.check_width_job, L.CHECK_WIDTH_SQL),
-    (L.validate_types_job, L.VALIDATE_TYPES_SQL)],
+    (L.validate_types_job, L.VALIDATE_TYPES_SQL), (L.reject_rate_by_table_job, L.REJECT_RATE_BY_TABLE_SQL),
+    (L.load_export_job, L.LOAD_EXPORT_SQL), (L.import_audit_job, L.IMPORT_AUDIT_SQL),
+    (L.reject_report_job, L.REJECT_REPORT_SQL)],
     ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_line_steps_match_sql(spark, request, folder, job, sql):
