@@ -34,3 +34,9 @@ def test_snapshot_refresh_reports_every_loaded_target(spark, odd, scratch):
     status = R.snapshot_refresh_job(spark, odd, f"{scratch}/refresh").collect()
     targets = {r["target"] for r in status}
     assert {"rcpt", "filername", "names", "filer_filings", "cvr2_registration"} <= targets
+
+
+def test_incremental_job_matches_sql(spark, sf001, odd):
+    from .oracle import assert_matches_sql
+    for d in (sf001, odd):
+        assert_matches_sql(I.incremental_export_load_job(spark, d), d, I.INCREMENTAL_EXPORT_LOAD_SQL)
