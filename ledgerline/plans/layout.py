@@ -53,3 +53,7 @@ def cluster_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 def cluster_by_keys_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return cluster_tables(tb.read_tables(spark, data_dir, LAID_OUT), out_dir or run_dir(spark, "clustered"))
+
+
+CLUSTER_BY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_before, count(*) AS rows_after FROM {t}" for t in LAID_OUT)

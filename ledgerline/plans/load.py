@@ -858,3 +858,50 @@ SELECT path, line_no, CAST(i AS INTEGER) AS pos,
 FROM bad CROSS JOIN range(0, greatest(len(header), len(f))) AS g(i)
 WHERE f IS NOT NULL
 """
+
+
+PATCH_KNOWN_ROWS_SQL = _SPLIT_SQL + """
+, h AS (SELECT path, len(fields) AS w FROM s WHERE line_no = 1 AND utf8_ok)
+, c AS (
+  SELECT s.path, s.line_no, s.fields,
+         coalesce(s.line_no > 1 AND len(s.fields) = h.w + 1
+                  AND ((s.fields[1] = '1719434' AND s.fields[2] = '0')
+                       OR (s.fields[1] = '2329423' AND s.fields[2] = '0')), false) AS changed
+  FROM s JOIN h USING (path)
+  WHERE s.utf8_ok AND s.target = 'cvr_registration'
+)
+SELECT path, line_no, CASE WHEN changed THEN list_concat(fields[1:38], fields[40:]) ELSE fields END AS fields,
+       changed
+FROM c
+"""
+
+
+def _accepted_rows_sql(target: str) -> str:
+    """Typed accepted records of one target after every repair, as SQL."""
+    outs = []
+    for c in schemas.REGISTRY[target]:
+        raw = f"r.f[list_position(r.header, '{c.name}')]"
+        v = f"nullif({raw}, '')"
+        if c.kind in ("date", "datetime"):
+            v = f"nullif(CASE WHEN {_IS_MDY_SQL.format(v=raw)} THEN {_MDY_ISO_SQL.format(v=raw)} ELSE {raw} END, '')"
+        t = f"trim({v})"
+        if c.kind == "int":
+            outs.append(f"CAST({t} AS INTEGER) AS {c.name}")
+        elif c.kind == "bigint":
+            outs.append(f"CAST({t} AS BIGINT) AS {c.name}")
+        elif c.kind == "decimal":
+            outs.append(f"CAST({t} AS DECIMAL(12,2)) AS {c.name}")
+        elif c.kind == "date":
+            outs.append(f"CAST(strptime({t}, '%Y-%m-%d') AS DATE) AS {c.name}")
+        elif c.kind == "datetime":
+            outs.append(f"CAST(strptime({t}, '%Y-%m-%d') AS TIMESTAMP) AS {c.name}")
+        else:
+            outs.append(f"{v} AS {c.name}")
+    return _OUTCOME_SQL + f"""
+SELECT r.path, r.line_no, {", ".join(outs)}
+FROM repaired r JOIN rec USING (path, line_no)
+WHERE rec.reason IS NULL AND rec.target = '{target}'
+"""
+
+
+LOAD_CVR2_REGISTRATION_FILE_SQL = _accepted_rows_sql("cvr2_registration")

@@ -235,7 +235,8 @@ def test_reject_rate_by_snapshot_adds_up(case):
     (L.realign_name_fields_job, L.REALIGN_NAME_FIELDS_SQL), (L.check_width_job, L.CHECK_WIDTH_SQL),
     (L.validate_types_job, L.VALIDATE_TYPES_SQL), (L.reject_rate_by_table_job, L.REJECT_RATE_BY_TABLE_SQL),
     (L.load_export_job, L.LOAD_EXPORT_SQL), (L.import_audit_job, L.IMPORT_AUDIT_SQL),
-    (L.reject_report_job, L.REJECT_REPORT_SQL)],
+    (L.reject_report_job, L.REJECT_REPORT_SQL), (L.patch_known_rows_job, L.PATCH_KNOWN_ROWS_SQL),
+    (L.load_cvr2_registration_file_job, L.LOAD_CVR2_REGISTRATION_FILE_SQL)],
     ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_line_steps_match_sql(spark, request, folder, job, sql):
@@ -261,3 +262,11 @@ def test_second_load_into_same_folder_keeps_earlier_audit_rows(spark, scratch, s
     assert audit.count() == lines.select("path").distinct().count()
     staged = spark.read.parquet(f"{out}/_staging/classified")
     assert staged.where(F.col("path").contains("data_20230102")).count() == 0
+
+
+def test_stream_and_layout_jobs_match_sql(spark, odd):
+    from ledgerline.plans import layout
+    from ledgerline.streaming import export_load
+    from .oracle import assert_matches_sql
+    assert_matches_sql(export_load.stream_export_load_job(spark, odd), odd, L.LOAD_EXPORT_SQL)
+    assert_matches_sql(layout.cluster_by_keys_job(spark, odd), odd, layout.CLUSTER_BY_KEYS_SQL)
