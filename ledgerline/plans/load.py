@@ -905,3 +905,12 @@ WHERE rec.reason IS NULL AND rec.target = '{target}'
 
 
 LOAD_CVR2_REGISTRATION_FILE_SQL = _accepted_rows_sql("cvr2_registration")
+
+REJECT_RATE_BY_SNAPSHOT_SQL = _OUTCOME_SQL + r"""
+SELECT target, try_strptime(regexp_extract(split_part(path, '/', 2), '^data_(\d{8})$', 1), '%Y%m%d')::DATE
+         AS snapshot,
+       count(*) AS lines, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE reason IS NOT NULL) / count(*) ELSE 0.0 END
+         AS reject_share
+FROM rec WHERE nullif(target, '') IS NOT NULL GROUP BY 1, 2
+"""

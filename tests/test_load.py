@@ -236,7 +236,8 @@ def test_reject_rate_by_snapshot_adds_up(case):
     (L.validate_types_job, L.VALIDATE_TYPES_SQL), (L.reject_rate_by_table_job, L.REJECT_RATE_BY_TABLE_SQL),
     (L.load_export_job, L.LOAD_EXPORT_SQL), (L.import_audit_job, L.IMPORT_AUDIT_SQL),
     (L.reject_report_job, L.REJECT_REPORT_SQL), (L.patch_known_rows_job, L.PATCH_KNOWN_ROWS_SQL),
-    (L.load_cvr2_registration_file_job, L.LOAD_CVR2_REGISTRATION_FILE_SQL)],
+    (L.load_cvr2_registration_file_job, L.LOAD_CVR2_REGISTRATION_FILE_SQL),
+    (L.reject_rate_by_snapshot_job, L.REJECT_RATE_BY_SNAPSHOT_SQL)],
     ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_line_steps_match_sql(spark, request, folder, job, sql):
