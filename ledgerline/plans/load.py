@@ -18,6 +18,8 @@ the load time (audit), so a restarted load replaces rather than repeats.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -221,22 +223,38 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
               .select("target", F.struct("path", "header").alias("_file"),
                       snapshot_folder(F.col("path")).alias("_folder"))
               .groupBy("target").agg(F.max_by("_file", "_folder").alias("_file")))
+    writes = []
     for row in newest.collect():
         path, header = row["_file"]["path"], list(row["_file"]["header"])
         own = classified.where((F.col("target") == row["target"]) & (F.col("path") == path))
-        rows = typed_rows(own, row["target"], reg, header)
-        rows.drop("path", "line_no").write.mode("overwrite").parquet(f"{out_dir}/tables/{row['target']}")
-
-    reject_report(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        rows = typed_rows(own, row["target"], reg, header).drop("path", "line_no")
+        writes.append((rows.write.mode("overwrite"), f"{out_dir}/tables/{row['target']}"))
+    writes.append((reject_report(classified).write.mode("overwrite"), f"{out_dir}/rejects"))
 
     log = load_log if load_log is not None else spark.createDataFrame([], "pk bigint")
     when = F.lit(load_time) if load_time is not None else default_load_time(lines)
     audit = import_audit(summary, failed, log, when)
-    audit.withColumn("load_run", F.date_format("import_dt", "yyyyMMddHHmmss")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("load_run").parquet(f"{out_dir}/file_imports")
+    writes.append((audit.withColumn("load_run", F.date_format("import_dt", "yyyyMMddHHmmss")).write
+                   .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_run"),
+                   f"{out_dir}/file_imports"))
+    _write_all(writes)
     return summary.select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
 
 
+def _write_all(writes, threads: int = 8) -> None:
+    """Run independent writes as concurrent Spark jobs; every write finishes before an error is raised.
+
+    The typed tables, rejects and audit rows read the same staged lines and
+    write different folders, so the scheduler can run them side by side and a
+    small target does not wait behind a large one.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(writes)))) as pool:
+        futures = [pool.submit(writer.parquet, path) for writer, path in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def load_export_dir(spark: SparkSession, export_root: str, out_dir: str, load_log: DataFrame | None = None,
                     load_time=None, pattern: str = "data/*/DATA/*_CD.TSV", **options) -> DataFrame:
     """Load export files straight from disk (``<export_root>/data/data_YYYYMMDD/DATA/*_CD.TSV``)."""
