@@ -11,6 +11,8 @@ never changed: the copy holds the same multiset of rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,14 @@ def cluster_by_keys(df: DataFrame, path: str, partitions: int | None = None) ->
 def cluster_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Lay out every table under ``out_dir``; one row per table with row counts before and after."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        before = df.count()
-        after = cluster_by_keys(df, f"{out_dir}/{name}").count()
-        rows.append((name, before, after))
+
+    def one(name):
+        df = tables[name]
+        return name, df.count(), cluster_by_keys(df, f"{out_dir}/{name}").count()
+
+    # Tables are independent: their rewrites run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        rows = list(pool.map(one, list(tables)))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
