@@ -247,7 +247,6 @@ def test_line_steps_match_sql(spark, request, folder, job, sql):
 
 
 def test_second_load_into_same_folder_keeps_earlier_audit_rows(spark, scratch, sf001):
-    from pyspark.sql import SparkSession
     out = f"{scratch}/load-two-days"
     lines = tb.read_table(spark, sf001, "export_lines")
     first_day = lines.where(F.col("path").contains("data_20230102"))
