@@ -1,4 +1,4 @@
-"""Connected components of an edge list by iterative min-label propagation."""
+"""Connected components of an edge list by alternating star contraction."""
 
 from __future__ import annotations
 
@@ -7,32 +7,46 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-# A graph whose labels still move after this many rounds is reported, not truncated.
-MAX_ROUNDS = 200
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the smallest node next to it."""
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    smallest = both.groupBy("high").agg(F.least("high", F.min("low")).alias("root"))
+    return (both.where(F.col("low") > F.col("high")).join(smallest, "high")
+            .select(F.col("low").alias("high"), F.col("root").alias("low")).distinct())
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang a node's smaller neighbours, and the node itself, on the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+    moved = links.join(smallest, "high").where(F.col("low") != F.col("root")) \
+        .select(F.col("low").alias("high"), F.col("root").alias("low"))
+    return moved.unionByName(smallest.withColumnRenamed("root", "low")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node reachable from node.
 
-    ``edges`` has (src, dst); direction is ignored.  Each round every node
-    takes the smallest label among itself and its neighbours: a join of the
-    edges with the current labels and a min aggregation (combined map-side,
-    so a hub node with a third of all edges costs a partial aggregate per
-    task).  Labels are checkpointed every round, so a lost executor
-    recomputes one round, not the whole history.  The number of rounds is
-    the graph's diameter.
+    ``edges`` has (src, dst); direction is ignored, edges with a NULL end and
+    loops are dropped, so a node without a neighbour is not in the result.
+    Each round contracts stars twice, which shortens long paths by a factor
+    rather than by a step, so the number of rounds grows with the logarithm
+    of the longest path.  The loop ends when the links stop changing; there
+    is no limit on rounds.  Minima are combined map-side and links are
+    checkpointed every round, so a hub node costs a partial aggregate per
+    task and a lost executor recomputes one round.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(both.select(F.col("src").alias("node")).distinct()
-                         .withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        msgs = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"),
-                                                                                  "component")
-        new = cut_lineage(labels.unionByName(msgs).groupBy("node").agg(F.min("component").alias("component")))
-        moved = new.join(labels.withColumnRenamed("component", "_old"), "node") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    ends = F.col("src"), F.col("dst")
+    links = cut_lineage(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+                        .where(F.col("high").isNotNull() & F.col("low").isNotNull()).distinct())
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")),
+                          F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            break
+        seen = state
+        links = cut_lineage(_small_star(_large_star(links)))
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
