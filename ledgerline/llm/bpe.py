@@ -18,21 +18,22 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from ..session import cut_lineage
 from ..tables import read_table
 from .lexicon import compile_words, find_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Most frequent words that go into the lexicon; every other word is merged when it occurs.
-LEXICON_WORDS = 100_000
+# Frequent words that go into the lexicon at most; every other word is merged when it occurs.
+LEXICON_WORDS = 150_000
 
 # Texts whose distinct words are looked up together.
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 1_000
 
 
 # White space as the vocabulary's pattern means it; str.split also cuts at the controls U+001C to U+001F.
@@ -65,6 +66,12 @@ def _word_pattern(pattern: str) -> re.Pattern:
     return re.compile(pattern.replace("[[", "[").replace("]]", "]").replace("\\s", WHITE_SPACE))
 
 
+def token_names(description: dict) -> dict[int, str]:
+    """The string of every id, special tokens included."""
+    special = {t["content"]: t["id"] for t in description["added_tokens"]}
+    return {i: token for token, i in {**description["model"]["vocab"], **special}.items()}
+
+
 class WordBpe:
     """A lower-casing byte-level BPE vocabulary whose words end in a suffix, read from its JSON description."""
 
@@ -72,8 +79,9 @@ class WordBpe:
         model = description["model"]
         ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in description["added_tokens"]}
-        self.tokens = {i: t for t, i in {**ids, **self.special}.items()}
-        self.words = _word_pattern(description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # Workers get the pattern spelled out, as naming all letters takes seconds.
+        self.words = re.compile(description["word_pattern"]) if "word_pattern" in description else _word_pattern(
+            description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         letters = byte_letters()
         self.inner = np.array([ids[c] for c in letters])
@@ -101,7 +109,7 @@ class WordBpe:
         the pair learnt first is merged, wherever it stands from left to
         right, until no learnt pair is left; all words advance together.
         """
-        words = [[w] if w in self.special else self.words.findall(w) for w in chunks]
+        words = [[w] if w.isalpha() or w in self.special else self.words.findall(w) for w in chunks]
         flat = [w.encode() for found in words for w in found]
         owner = np.repeat(np.arange(len(chunks)), [len(found) for found in words])
         lengths = np.fromiter(map(len, flat), np.int64, len(flat))
@@ -168,21 +176,30 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, bpe: WordBpe, limit: int) -> list[str]:
-    """The ``limit`` most frequent words over all documents, ties in order of the word."""
+    """The most frequent words over all documents, down to a count at which no more than ``limit`` are left."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = Counter()
             for text in batch["text"]:
                 words.update(bpe.split(text))
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
+            yield pd.DataFrame({"word": pd.Series(list(words), dtype=object),
+                                "n": pd.Series(list(words.values()), dtype="int64")})
 
-    counts = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).select("word").collect()]
+    counts = cut_lineage(docs.select("text").mapInPandas(count, "word string, n long")
+                         .groupBy("word").agg(F.sum("n").alias("n")))
+    level = F.floor(F.log2("n") * 8)
+    lowest, kept = None, 0
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        kept += r["count"]
+        if kept > limit:
+            break
+        lowest = r["level"]
+    return [r.word for r in counts.where(level >= lowest).select("word").collect()] if lowest is not None else []
 
 
 class Tokenizer:
-    """Encoding and decoding as column expressions.
+    """Encodes documents with a compiled lexicon.
 
     The lexicon and the vocabulary are files that Spark hands to every
     executor, also to those that join later; workers map the lexicon into
@@ -204,40 +221,32 @@ class Tokenizer:
             np.save(os.path.join(folder, f"{self.name}-{part}.npy"), data)
             spark.sparkContext.addFile(os.path.join(folder, f"{self.name}-{part}.npy"))
         with open(os.path.join(folder, f"{self.name}.json"), "w", encoding="utf-8") as file:
-            json.dump(description, file)
+            json.dump({**description, "word_pattern": bpe.words.pattern}, file)
         spark.sparkContext.addFile(file.name)
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of each whole text; none for an empty or missing one."""
-        name = self.name
-
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            parts = [np.load(SparkFiles.get(f"{name}-{part}.npy"), mmap_mode="r") for part in ("arcs", "starts", "ids")]
-            encoder = Encoder(_vocabulary(name), *parts)
-            for texts in batches:
-                found = []
-                for i in range(0, len(texts), TEXTS_AT_ONCE):
-                    found += encoder.encode(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())
-                yield pd.Series(found, dtype=object)
-
-        return F.pandas_udf(run, "array<int>")(text)
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, ids, decoded): token ids of each whole text, none for an empty or missing one, and their tokens.
 
-    def decode(self, ids: Column) -> Column:
-        """The tokens of each id list, special ones included, joined by spaces; empty for a missing list."""
+        ``decoded`` joins the tokens, special ones included, by spaces.  Rows
+        leave a worker TEXTS_AT_ONCE at a time, which bounds its memory.
+        """
         name = self.name
 
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokens = _vocabulary(name).tokens
-            for lists in batches:
-                yield pd.Series([" ".join(map(tokens.__getitem__, x.tolist())) if x is not None else "" for x in lists],
-                                dtype=object)
-
-        return F.pandas_udf(run, "string")(ids)
-
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            with open(SparkFiles.get(f"{name}.json"), encoding="utf-8") as file:
+                description = json.load(file)
+            parts = [np.load(SparkFiles.get(f"{name}-{part}.npy"), mmap_mode="r") for part in ("arcs", "starts", "ids")]
+            encoder, tokens = Encoder(WordBpe(description), *parts), token_names(description)
+            for batch in batches:
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
+                    rows = batch.iloc[start:start + TEXTS_AT_ONCE]
+                    ids = encoder.encode(rows["text"].tolist())
+                    decoded = [" ".join(map(tokens.__getitem__, x.tolist())) for x in ids]
+                    yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": pd.Series(ids, rows.index, dtype=object),
+                                        "decoded": pd.Series(decoded, rows.index, dtype=object)})
 
-def _vocabulary(name: str) -> WordBpe:
-    with open(SparkFiles.get(f"{name}.json"), encoding="utf-8") as file:
-        return WordBpe(json.load(file))
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def build_tokenizer(docs: DataFrame, tokenizer_path: str | None = None, lexicon_words: int = LEXICON_WORDS) -> Tokenizer:
@@ -254,9 +263,7 @@ def build_tokenizer(docs: DataFrame, tokenizer_path: str | None = None, lexicon_
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """(doc_id, ids, decoded) for every document, in one pass after the lexicon is built."""
-    tokenizer = build_tokenizer(docs, tokenizer_path)
-    return docs.select("doc_id", tokenizer.encode(docs["text"]).alias("ids")) \
-        .withColumn("decoded", tokenizer.decode(F.col("ids")))
+    return build_tokenizer(docs, tokenizer_path).encode(docs)
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
