@@ -45,11 +45,11 @@ def filter_filings(filings: DataFrame, date_from, date_to=None, form: str | None
 
 
 def _periods(periods: DataFrame) -> DataFrame:
-    return F.broadcast(periods.select("period_id", "start_date", "period_desc"))
+    return periods.select("period_id", "start_date", "period_desc")
 
 
 def _forms(forms: DataFrame) -> DataFrame:
-    return F.broadcast(forms.select(F.col("form_type").alias("form_id"), "form_name"))
+    return forms.select(F.col("form_type").alias("form_id"), "form_name")
 
 
 def enrich_filings(filings: DataFrame, names: DataFrame, periods: DataFrame, forms: DataFrame,
@@ -119,7 +119,7 @@ def filing_report(filings: DataFrame, names: DataFrame, periods: DataFrame, form
               .join(per_filing, "filing_id", "left"))
     return report.select(
         "filer_id", "filing_id", "filing_sequence", "form_id", "form_name", "filing_date", "rpt_start",
-        "rpt_end", display_name("namt", "namf", "naml", "nams").alias("name"), "filer_type",
+        "rpt_end", F.concat_ws(" ", "namt", "namf", "naml", "nams").alias("name"), "filer_type",
         quarter_label(F.col("start_date"), F.col("period_desc")).alias("period"),
         F.coalesce("amounts", empty_amounts()).alias("amounts"),
         F.coalesce("total", F.lit(0).cast(SUM_TYPE)).alias("total"))
@@ -187,10 +187,10 @@ def filer_name_history(names: DataFrame) -> DataFrame:
 
 def filers_without_names(filings: DataFrame, names: DataFrame) -> DataFrame:
     """Filers that file but have no name record, with their filing counts and date span."""
-    missing = filings.join(names.select("filer_id").distinct(), "filer_id", "left_anti")
-    return missing.groupBy("filer_id").agg(
+    per_filer = filings.groupBy("filer_id").agg(
         F.count(F.lit(1)).alias("filings"), F.min("filing_date").alias("first_date"),
         F.max("filing_date").alias("last_date"))
+    return per_filer.join(names.select("filer_id").distinct(), "filer_id", "left_anti")
 
 
 # Quarterly reporting periods are described as 'YYYY Quarter N'.
@@ -343,7 +343,7 @@ latest AS (
 )
 SELECT c.filer_id, c.filing_id, c.filing_sequence, c.form_id, m.form_name, c.filing_date, c.rpt_start,
        c.rpt_end,
-       trim(regexp_replace(concat_ws(' ', c.namt, c.namf, c.naml, c.nams), ' +', ' ', 'g')) AS name,
+       concat_ws(' ', c.namt, c.namf, c.naml, c.nams) AS name,
        c.filer_type,
        CASE WHEN p.start_date IS NULL AND p.period_desc IS NULL THEN NULL
             ELSE coalesce(strftime(p.start_date, '%Y'), '????') || ' Q' || coalesce(right(p.period_desc, 1), '?')

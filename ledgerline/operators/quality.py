@@ -37,8 +37,8 @@ def orphan_schedule_rows(filings: DataFrame, tables: dict[str, DataFrame]) -> Da
     known = filings.select("filing_id").where(F.col("filing_id").isNotNull()).distinct()
     parts = []
     for name, df in tables.items():
-        orphans = df.where(F.col("filing_id").isNotNull()).join(known, "filing_id", "left_anti")
-        parts.append(orphans.groupBy("filing_id").agg(F.count(F.lit(1)).alias("rows"))
+        per_filing = df.where(F.col("filing_id").isNotNull()).groupBy("filing_id").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(per_filing.join(known, "filing_id", "left_anti")
                      .select(F.lit(name).alias("table_name"), "filing_id", "rows"))
     out = parts[0]
     for part in parts[1:]:

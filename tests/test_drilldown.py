@@ -91,3 +91,16 @@ def test_register_new_files_twice_adds_nothing(spark, odd, scratch):
 def test_register_new_files_job_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(M.register_new_files_job(spark, d), d, M.REGISTER_NEW_FILES_SQL)
+
+
+def test_records_are_numbered_in_table_column_order(spark, odd):
+    """Record numbers equal a plain sort, also where the key is not the table's first column."""
+    filings = tb.read_table(spark, odd, "filer_filings")
+    cells = D.sideways({"filer_filings": filings}, "filing_id", filings.select("filing_id")).collect()
+    records = {}
+    for c in cells:
+        records.setdefault(c["record"], {})[c["column_pos"]] = c["value"]
+    rows = pq.read_table(f"{odd}/filer_filings.parquet").to_pylist()
+    rows.sort(key=lambda r: [(v is None, v if v is not None else 0) for v in r.values()])
+    assert [[records[i + 1][k + 1] for k in range(len(r))] for i, r in enumerate(rows)] == \
+        [[_text(v) for v in r.values()] for r in rows]
