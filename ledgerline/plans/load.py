@@ -29,7 +29,7 @@ from ..operators.repair import (PRESET_RULES, RepairRules, blank_to_null, drop_s
                                 normalize_dates, patch_known_rows, realign_name_fields, stitch_broken_rows,
                                 trim_trailing_fields)
 from ..operators.validate import bad_columns, typed_value, violations
-from ..session import cut_lineage, run_dir
+from ..session import cut_lineage, path_exists, run_dir
 from ..sources import schemas
 from ..sources.export import file_headers, read_export_files, scan_tsv_lines, target_of
 
@@ -201,6 +201,21 @@ def default_load_time(lines: DataFrame) -> Column:
     return newest.cast("timestamp_ntz")
 
 
+def _continued_log(spark: SparkSession, load_log: DataFrame | None, written: str, load_time: Column) -> DataFrame:
+    """The highest key in use, as a one-row log: of the given log and of earlier loads into the same folder.
+
+    Rows of this very load time are about to be replaced, so repeating the
+    newest load gives the same keys again.
+    """
+    keys = [0]
+    if load_log is not None:
+        keys.append(load_log.agg(F.max("pk")).first()[0] or 0)
+    if path_exists(spark, written):
+        others = spark.read.parquet(written).where(F.col("import_dt") != load_time.cast("timestamp_ntz"))
+        keys.append(others.agg(F.max("pk")).first()[0] or 0)
+    return spark.createDataFrame([(max(keys),)], "pk bigint")
+
+
 def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = None, load_time=None,
                 registry=None, rules: RepairRules = PRESET_RULES, strict: bool = False) -> DataFrame:
     """Load every export file: write typed tables, rejects and audit rows; return the per-file summary.
@@ -231,8 +246,8 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
         writes.append((rows.write.mode("overwrite"), f"{out_dir}/tables/{row['target']}"))
     writes.append((reject_report(classified).write.mode("overwrite"), f"{out_dir}/rejects"))
 
-    log = load_log if load_log is not None else spark.createDataFrame([], "pk bigint")
     when = F.lit(load_time) if load_time is not None else default_load_time(lines)
+    log = _continued_log(spark, load_log, f"{out_dir}/file_imports", when)
     audit = import_audit(summary, failed, log, when)
     writes.append((audit.withColumn("load_run", F.date_format("import_dt", "yyyyMMddHHmmss")).write
                    .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_run"),

@@ -255,11 +255,14 @@ def test_second_load_into_same_folder_keeps_earlier_audit_rows(spark, scratch, s
     try:
         L.load_export(first_day, out, None, "2023-01-02 06:00:00")
         L.load_export(second_day, out, None, "2023-01-03 06:00:00")
+        once = sorted(r.pk for r in spark.read.parquet(f"{out}/file_imports").collect())
+        L.load_export(second_day, out, None, "2023-01-03 06:00:00")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     audit = spark.read.parquet(f"{out}/file_imports")
     assert audit.select("load_run").distinct().count() == 2
-    assert audit.count() == lines.select("path").distinct().count()
+    files = lines.select("path").distinct().count()
+    assert once == sorted(r.pk for r in audit.collect()) == list(range(1, files + 1))
     staged = spark.read.parquet(f"{out}/_staging/classified")
     assert staged.where(F.col("path").contains("data_20230102")).count() == 0
 
