@@ -33,8 +33,9 @@ FREQUENT_WORDS = 500_000
 # Text bytes whose n-grams one task merges.
 BUCKET_BYTES = 32 << 20
 
-# Texts whose tokens are looked up together.
+# Texts whose tokens are looked up together, and texts whose n-grams are counted together.
 TEXTS_AT_ONCE = 500
+COUNTED_AT_ONCE = 3_000
 
 
 def tokens_of(text) -> np.ndarray:
@@ -107,23 +108,22 @@ PACKED = "kind string, bucket int, grams binary, counts binary"
 def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     """Counts of all words and of all repeated bigrams, packed by bucket in sorted arrays.
 
-    Each batch of texts is counted before anything is shuffled, so a word
-    that makes up a third of all tokens is one number per batch and bucket.
+    Texts are counted thousands at a time before anything is shuffled, so a
+    word that makes up a third of all tokens is one number per count.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = [tokens_of(text) for text in batch["text"]]
-            rows = []
-            if tokens:
-                for kind, grams in (("word", tokens), ("bigram", [bigrams_of(t) for t in tokens])):
-                    grams, counts = np.unique(np.concatenate(grams), return_counts=True)
+            for start in range(0, len(batch), COUNTED_AT_ONCE):
+                tokens = [tokens_of(text) for text in batch["text"].iloc[start:start + COUNTED_AT_ONCE]]
+                for kind, grams in (("word", tokens), ("bigram", map(bigrams_of, tokens))):
+                    grams, counts = np.unique(np.concatenate(list(grams)), return_counts=True)
                     place = bucket_of(grams, buckets)
                     order = np.argsort(place, kind="stable")
                     ends = np.searchsorted(place[order], np.arange(buckets + 1))
-                    rows += [_packed(kind, b, grams[order[i:j]], counts[order[i:j]])
-                             for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
-            yield pd.DataFrame(rows, columns=["kind", "bucket", "grams", "counts"])
+                    yield pd.DataFrame([_packed(kind, b, grams[order[i:j]], counts[order[i:j]])
+                                        for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i],
+                                       columns=["kind", "bucket", "grams", "counts"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
