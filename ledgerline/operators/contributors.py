@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from .. import tables as tb
 from ..functions.graph import connected_components
 from ..functions.money import SUM_TYPE
-from ..functions.text import contributor_key, has_contributor
+from ..functions.text import contributor_key, display_name, has_contributor
+from ..session import run_dir
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -39,6 +40,40 @@ def contributor_totals(rcpt: DataFrame) -> DataFrame:
         F.max("rcpt_date").alias("last_date"))
 
 
+def names_in_force(dated: DataFrame, names: DataFrame) -> DataFrame:
+    """(filer_id, filed, recipient) for each distinct filer and day: the filer's display name on that day.
+
+    The name with the greatest effect date not after the day counts, else the
+    earliest later one, else an undated one; ties go to the smallest name.
+    """
+    day = F.unix_date("effect_dt")
+    choice = (F.when(F.col("effect_dt") <= F.col("filed"), F.struct(F.lit(0).alias("rank"), (-day).alias("day")))
+              .when(day.isNotNull(), F.struct(F.lit(1).alias("rank"), day.alias("day")))
+              .otherwise(F.struct(F.lit(2).alias("rank"), F.lit(0).alias("day"))))
+    named = names.select("filer_id", "effect_dt", display_name("namt", "namf", "naml", "nams").alias("recipient"))
+    return dated.select("filer_id", "filed").distinct().join(named.distinct(), "filer_id") \
+        .groupBy("filer_id", "filed").agg(F.min(F.struct(choice.alias("choice"), "recipient"))["recipient"]
+                                          .alias("recipient"))
+
+
+def published_contributions(rcpt: DataFrame, filings: DataFrame, names: DataFrame) -> DataFrame:
+    """Each receipt of a latest amendment with its filer, the filer's name when it filed, and a year.
+
+    Filer, day and name are settled per filing, so receipts are joined once
+    and co-filers or name versions never double them.
+    """
+    owners = filings.where(F.col("filing_id").isNotNull()).groupBy("filing_id").agg(
+        F.min("filer_id").alias("filer_id"), F.min("filing_date").alias("filed"))
+    forces = names_in_force(owners, names).withColumnsRenamed({"filer_id": "_filer", "filed": "_filed"})
+    named = owners.join(forces, (F.col("filer_id") == F.col("_filer")) & F.col("filed").eqNullSafe(F.col("_filed")),
+                        "left").drop("_filer", "_filed")
+    return latest_rows(rcpt).join(named, "filing_id", "left").select(
+        "filing_id", "tran_id", "filer_id", "recipient", "filed",
+        display_name("ctrib_namt", "ctrib_namf", "ctrib_naml", "ctrib_nams").alias("contributor"),
+        "ctrib_city", "ctrib_st", "ctrib_zip4", "ctrib_emp", "ctrib_occ", "rcpt_date", "amount",
+        F.year(F.coalesce("rcpt_date", "filed")).alias("year"))
+
+
 def approx_distinct_contributors(rcpt: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct contributors per filing, from a mergeable HyperLogLog++ sketch."""
     rows = rcpt.where(F.col("filing_id").isNotNull() & has_contributor())
@@ -128,6 +163,14 @@ def contributor_name_matching(rcpt: DataFrame) -> DataFrame:
 
 # ---- jobs over a data folder -------------------------------------------------
 
+def publish_contributions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the published contributions split by year, and return them."""
+    target = out_dir or run_dir(spark, "contributions")
+    rows = published_contributions(*(tb.read_table(spark, data_dir, t) for t in ("rcpt", tb.FILING_INDEX, tb.FILER_NAMES)))
+    rows.write.mode("overwrite").partitionBy("year").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
 def _rcpt(spark, data_dir):
     return tb.read_table(spark, data_dir, "rcpt")
 
@@ -185,3 +228,29 @@ reach(a, b) AS (SELECT a, a FROM u UNION SELECT r.a, u.b FROM reach r JOIN u ON
 comp AS (SELECT a AS filer_id, min(b) AS component FROM reach GROUP BY a)
 SELECT filer_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+
+# Published contributions as SQL (DuckDB), checked by the tests.
+PUBLISH_CONTRIBUTIONS_SQL = """
+WITH owner AS (
+  SELECT filing_id, min(filer_id) AS filer_id, min(filing_date) AS filed FROM filer_filings GROUP BY 1
+), latest AS (
+  SELECT r.* FROM rcpt r JOIN (SELECT filing_id, max(amend_id) AS mx FROM rcpt GROUP BY 1) m USING (filing_id)
+  WHERE coalesce(m.mx, 0) = 0 OR r.amend_id = m.mx
+), named AS (
+  SELECT filer_id, effect_dt, trim(regexp_replace(concat_ws(' ', namt, namf, naml, nams), ' +', ' ', 'g')) AS recipient
+  FROM filername
+), force AS (
+  SELECT o.filing_id, n.recipient, row_number() OVER (
+           PARTITION BY o.filing_id
+           ORDER BY CASE WHEN n.effect_dt <= o.filed THEN 0 WHEN n.effect_dt IS NOT NULL THEN 1 ELSE 2 END,
+                    CASE WHEN n.effect_dt <= o.filed THEN o.filed - n.effect_dt
+                         ELSE n.effect_dt - DATE '1900-01-01' END, n.recipient) AS place
+  FROM owner o JOIN named n USING (filer_id)
+)
+SELECT r.filing_id, r.tran_id, o.filer_id, f.recipient, o.filed,
+       trim(regexp_replace(concat_ws(' ', ctrib_namt, ctrib_namf, ctrib_naml, ctrib_nams), ' +', ' ', 'g')) AS contributor,
+       ctrib_city, ctrib_st, ctrib_zip4, ctrib_emp, ctrib_occ, rcpt_date, amount,
+       CAST(year(coalesce(rcpt_date, o.filed)) AS INTEGER) AS year
+FROM latest r LEFT JOIN owner o USING (filing_id) LEFT JOIN force f ON f.filing_id = r.filing_id AND f.place = 1
+"""

@@ -78,16 +78,19 @@ PRESET_RULES = RepairRules(stitch=STITCH_PRESETS, stray_targets=STRAY_TARGETS, p
 def stitch_broken_rows(data: DataFrame, rules=STITCH_PRESETS) -> DataFrame:
     """Rejoin records split over two adjacent lines.
 
-    ``data`` has (path, target, line_no, fields).  Only data lines of a
-    rule's head or tail width take part in the pairing self-join (on the
-    next line number), so pairs are found among few lines and may straddle
-    any split.  Each pair yields two markers (head: its tail's fields; tail:
-    absorbed), joined back to all lines on (path, line_no).  The marker side
+    ``data`` has (path, target, line_no, fields).  Lines of tables without
+    a rule pass straight through, without a shuffle.  In the others only data
+    lines of a rule's head or tail width take part in the pairing self-join
+    (on the next line number), so pairs are found among few lines and may
+    straddle any split.  Each pair yields two markers (head: its tail's fields; tail:
+    absorbed), joined back to the table's lines on (path, line_no).  The marker side
     is small, and AQE broadcasts it after measuring it; past the broadcast
     limit the join falls back to a shuffle join.  Returns ``data`` with
     ``fields`` replaced by head + tail[1:] on heads, plus ``stitched`` and
     ``absorbed`` flags.
     """
+    ruled = F.coalesce(F.col("target").isin(*sorted({r.target for r in rules})), F.lit(False))
+    others, data = data.where(~ruled), data.where(ruled)
     cond = F.lit(False)
     for r in rules:
         cond = cond | ((F.col("target") == r.target) & F.size("fields").isin(r.head, r.tail))
@@ -106,11 +109,12 @@ def stitch_broken_rows(data: DataFrame, rules=STITCH_PRESETS) -> DataFrame:
                  F.lit(True).alias("_absorbed")))))
     joined = data.join(markers, ["path", "line_no"], "left")
     stitched = F.col("_tail").isNotNull()
-    return joined.select(
+    rejoined = joined.select(
         *[c for c in data.columns if c != "fields"],
         F.when(stitched, F.concat("fields", F.slice("_tail", 2, F.size("_tail")))).otherwise(F.col("fields"))
         .alias("fields"),
         stitched.alias("stitched"), F.coalesce("_absorbed", F.lit(False)).alias("absorbed"))
+    return rejoined.unionByName(others.withColumns({"stitched": F.lit(False), "absorbed": F.lit(False)}))
 
 
 def drop_stray_field(fields: Column, target: Column, width: Column, rules: RepairRules = PRESET_RULES) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import MDY_PATTERN, mdy_to_iso
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Characters that count as white space around a value: ASCII, the separators, next line and no-break space.
+WHITE_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0"
 INT_SHAPE = r"^-?[0-9]*$"
 INT_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
@@ -23,16 +25,16 @@ DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
 def breaks_pattern(value: Column, kind: Column, length: Column, strict: bool = False,
                    not_null: Column | None = None) -> Column:
-    """True when a value breaks its declared shape (dates, varchar length, int).
+    """True when a value, without white space around it, breaks its declared shape (dates, varchar length, int).
 
     ``strict`` adds the checks the export's own loader never made: char
     length, and NULL in a column declared NOT NULL.
     """
-    trimmed = F.trim(value)
+    trimmed = F.trim(value, F.lit(WHITE_SPACE))
     missing = F.coalesce(not_null, F.lit(False)) if strict and not_null is not None else F.lit(False)
     chain = (F.when(value.isNull(), missing)
              .when(kind == "date", ~trimmed.rlike(ISO_DATE))
-             .when(kind == "varchar", F.char_length(value) > length)
+             .when(kind == "varchar", F.char_length(trimmed) > length)
              .when(kind == "int", ~trimmed.rlike(INT_SHAPE)))
     if strict:
         chain = chain.when(kind == "char", F.char_length(value) > length)

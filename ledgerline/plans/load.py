@@ -9,9 +9,10 @@ One pass over the lines does all files at once:
 5. persist the classified lines once; typed tables, rejects and the audit
    row per file are all read from that copy.
 
-A file whose header names an undeclared column, or whose target has no
-declared schema, fails alone: its lines are rejected with reason 'schema'
-and its audit row carries NULL counts; the other files load.  Outputs are
+Tables without declared columns are typed by the names in their header.  A
+file with an unreadable header, or one naming a column that its declared table
+lacks, fails alone: its lines are rejected with reason 'schema' and its audit
+row carries NULL counts; the other files load.  Outputs are
 written in overwrite mode (typed tables, rejects) or as a partition keyed by
 the load time (audit), so a restarted load replaces rather than repeats.
 """
@@ -28,8 +29,8 @@ from ..functions.dates import snapshot_folder
 from ..operators.repair import (PRESET_RULES, RepairRules, blank_to_null, drop_stray_field, naml_positions,
                                 normalize_dates, patch_known_rows, realign_name_fields, stitch_broken_rows,
                                 trim_trailing_fields)
-from ..operators.validate import bad_columns, typed_value, violations
-from ..session import cut_lineage, path_exists, run_dir
+from ..operators.validate import WHITE_SPACE, bad_columns, typed_value, violations
+from ..session import broadcast_if_small, cut_lineage, path_exists, run_dir
 from ..sources import schemas
 from ..sources.export import file_headers, read_export_files, scan_tsv_lines, target_of
 
@@ -40,9 +41,12 @@ def typed_headers(scanned: DataFrame, registry=None) -> DataFrame:
     """Per file: header, width, target, declared kinds and lengths, and whether the schema fits."""
     spark = scanned.sparkSession
     headers = file_headers(scanned)
-    declared = F.broadcast(schemas.declared_frame(spark, registry))
+    reg = schemas.REGISTRY if registry is None else registry
     cols = headers.select("path", "target", F.posexplode("header").alias("pos", "column_name"))
-    typed = cols.join(declared, ["target", "column_name"], "left")
+    by_name = ~F.col("target").isin(*reg)
+    typed = cols.join(schemas.declared_frame(spark, reg), ["target", "column_name"], "left").withColumns({
+        "kind": F.when(by_name, schemas.kind_by_name(F.col("target"), F.col("column_name"))).otherwise(F.col("kind")),
+        "length": F.when(by_name, schemas.length_by_name(F.col("column_name"))).otherwise(F.col("length"))})
     per_file = typed.groupBy("path").agg(
         F.array_sort(F.collect_list(F.struct("pos", "kind", "length", "not_null"))).alias("_t"),
         F.count_if(F.col("kind").isNull()).alias("_unknown"))
@@ -52,7 +56,8 @@ def typed_headers(scanned: DataFrame, registry=None) -> DataFrame:
         F.transform("_t", lambda s: s["kind"]).alias("kinds"),
         F.transform("_t", lambda s: s["length"]).alias("lengths"),
         F.transform("_t", lambda s: F.coalesce(s["not_null"], F.lit(False))).alias("not_null"),
-        (F.col("target").isNotNull() & F.col("header").isNotNull() & (F.col("_unknown") == 0)).alias("schema_ok"),
+        (F.col("target").isNotNull() & F.col("header").isNotNull() & (F.col("_unknown") == 0)
+         & (F.size(F.array_distinct("header")) == F.col("width")) & ~F.array_contains("header", "")).alias("schema_ok"),
         naml_positions(F.col("header")).alias("naml_pos"))
 
 
@@ -62,13 +67,12 @@ def prepare_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESET_R
     Columns: path, target, line_no, utf8_ok, raw (fields as split), fields
     (after stitching), repaired (after all field repairs), stitched,
     absorbed, is_header, header, width, kinds, lengths, schema_ok.
-    Headers are one row per file, a bounded side, so they are broadcast.
     """
     scanned = scan_tsv_lines(lines).withColumn("target", target_of(F.col("path")))
     info = typed_headers(scanned, registry).drop("target")
     with_raw = scanned.withColumn("raw", F.col("fields"))
     stitched = stitch_broken_rows(with_raw, rules.stitch)
-    joined = stitched.join(F.broadcast(info), "path", "left")
+    joined = stitched.join(broadcast_if_small(info), "path", "left")
     target, width = F.col("target"), F.col("width")
     staged = (joined
               .withColumn("is_header", F.col("line_no") == 1)
@@ -147,6 +151,14 @@ def reject_report(classified: DataFrame) -> DataFrame:
     return view.unionByName(utf8)
 
 
+def complete_registry(classified: DataFrame, registry=None) -> dict[str, list[schemas.Column]]:
+    """The registry plus the columns of each loaded table it lacks, as its newest header names them."""
+    reg = schemas.REGISTRY if registry is None else registry
+    heads = classified.where(F.col("is_header") & F.col("schema_ok") & ~F.col("target").isin(*reg))
+    newest = heads.groupBy("target").agg(F.max_by(F.struct("header", "kinds", "lengths"), "path").alias("_h"))
+    return {**reg, **{row["target"]: [schemas.Column(*c) for c in zip(*row["_h"])] for row in newest.collect()}}
+
+
 def typed_rows(classified: DataFrame, target: str, registry=None, header: list[str] | None = None) -> DataFrame:
     """Accepted records of one target as typed rows (path, line_no, declared columns).
 
@@ -155,7 +167,7 @@ def typed_rows(classified: DataFrame, target: str, registry=None, header: list[s
     constant; otherwise it is looked up per row.
     """
     reg = schemas.REGISTRY if registry is None else registry
-    columns = reg[target]
+    columns = (reg if target in reg else complete_registry(classified, reg))[target]
     accepted = data_lines(classified).where((F.col("target") == target) & F.col("reason").isNull())
     if header is not None:
         headers = [header]
@@ -220,9 +232,10 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
                 registry=None, rules: RepairRules = PRESET_RULES, strict: bool = False) -> DataFrame:
     """Load every export file: write typed tables, rejects and audit rows; return the per-file summary.
 
-    ``out_dir`` receives ``tables/<target>`` (the target's newest loaded
-    snapshot, replaced on every load), ``rejects`` and ``file_imports`` (one
-    partition per load time).  ``lines`` has (path, line_no, line).
+    ``out_dir`` receives ``tables/<target>.parquet`` (the target's newest
+    loaded snapshot, replaced on every load), so that ``<out_dir>/tables`` is a
+    data folder for the reports, ``rejects`` and ``file_imports`` (one
+    partition per load time).  Paths not ending in _CD.TSV only get an audit row.  ``lines`` has (path, line_no, line).
     """
     spark = lines.sparkSession
     reg = schemas.REGISTRY if registry is None else registry
@@ -233,6 +246,7 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
 
     summary = load_summary(classified)
     failed = failed_files(classified)
+    reg = complete_registry(classified, reg)
 
     newest = (classified.where(F.col("is_header") & F.col("schema_ok"))
               .select("target", F.struct("path", "header").alias("_file"),
@@ -243,8 +257,9 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
         path, header = row["_file"]["path"], list(row["_file"]["header"])
         own = classified.where((F.col("target") == row["target"]) & (F.col("path") == path))
         rows = typed_rows(own, row["target"], reg, header).drop("path", "line_no")
-        writes.append((rows.write.mode("overwrite"), f"{out_dir}/tables/{row['target']}"))
-    writes.append((reject_report(classified).write.mode("overwrite"), f"{out_dir}/rejects"))
+        writes.append((rows.write.mode("overwrite"), tb.table_path(f"{out_dir}/tables", row["target"])))
+    exported = F.col("target").isNotNull()
+    writes.append((reject_report(classified.where(exported)).write.mode("overwrite"), f"{out_dir}/rejects"))
 
     when = F.lit(load_time) if load_time is not None else default_load_time(lines)
     log = _continued_log(spark, load_log, f"{out_dir}/file_imports", when)
@@ -253,7 +268,7 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
                    .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_run"),
                    f"{out_dir}/file_imports"))
     _write_all(writes)
-    return summary.select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
+    return summary.where(exported).select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
 
 
 def _write_all(writes, threads: int = 8) -> None:
@@ -319,7 +334,7 @@ def stitched_lines(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataF
 def _raw_with_headers(lines: DataFrame, registry=None) -> DataFrame:
     scanned = scan_tsv_lines(lines).withColumn("target", target_of(F.col("path")))
     info = typed_headers(scanned, registry).drop("target")
-    return scanned.where(F.col("utf8_ok")).join(F.broadcast(info), "path", "left")
+    return scanned.where(F.col("utf8_ok")).join(broadcast_if_small(info), "path", "left")
 
 
 def stray_field_view(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
@@ -782,6 +797,8 @@ def _declared_lengths_sql() -> str:
     return f"(VALUES {rows}) AS d(target, column_name, kind, max_len)"
 
 
+_STRIPPED_SQL = f"trim(v, '{WHITE_SPACE}')"
+
 _VALUES_SQL = f"""
 , cells AS (
   SELECT r.path, r.line_no, p, d.kind, d.max_len,
@@ -794,13 +811,13 @@ _VALUES_SQL = f"""
 )"""
 
 VALIDATE_TYPES_SQL = CHECK_WIDTH_SQL[:CHECK_WIDTH_SQL.rindex("SELECT path, line_no, CAST(len(f)")] \
-    .rstrip() + _VALUES_SQL + r"""
+    .rstrip() + _VALUES_SQL + rf"""
 , flagged AS (
   SELECT path, line_no,
          CASE WHEN v IS NULL THEN 0
-              WHEN kind = 'date' AND NOT regexp_full_match(trim(v), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 1
-              WHEN kind = 'varchar' AND length(v) > max_len THEN 1
-              WHEN kind = 'int' AND NOT regexp_full_match(trim(v), '-?[0-9]*') THEN 1
+              WHEN kind = 'date' AND NOT regexp_full_match({_STRIPPED_SQL}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 1
+              WHEN kind = 'varchar' AND length({_STRIPPED_SQL}) > max_len THEN 1
+              WHEN kind = 'int' AND NOT regexp_full_match({_STRIPPED_SQL}, '-?[0-9]*') THEN 1
               ELSE 0 END AS bad
   FROM cells
 )
@@ -809,10 +826,10 @@ FROM flagged GROUP BY path, line_no
 """
 
 
-_BREAKS_SQL = r"""(v IS NOT NULL AND (
-  (kind = 'date' AND NOT regexp_full_match(trim(v), '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
-  OR (kind = 'varchar' AND length(v) > max_len)
-  OR (kind = 'int' AND NOT regexp_full_match(trim(v), '-?[0-9]*'))))"""
+_BREAKS_SQL = rf"""(v IS NOT NULL AND (
+  (kind = 'date' AND NOT regexp_full_match({_STRIPPED_SQL}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+  OR (kind = 'varchar' AND length({_STRIPPED_SQL}) > max_len)
+  OR (kind = 'int' AND NOT regexp_full_match({_STRIPPED_SQL}, '-?[0-9]*'))))"""
 
 _OUTCOME_SQL = CHECK_WIDTH_SQL[:CHECK_WIDTH_SQL.rindex("SELECT path, line_no, CAST(len(f)")].rstrip() \
     + _VALUES_SQL + f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "ledgerline.output.dir"
 
@@ -81,9 +82,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by the local file system."""
-    return path[5:] if path.startswith("file:") else path
+def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
+
+    For sides with one row per file, whose number grows with the export: past
+    the limit Spark picks the join by measured sizes.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -95,4 +100,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "shared_dir", "run_dir", "ensure_checkpoint_dir", "cut_lineage",
-           "local_path", "path_exists", "OUTPUT_DIR_CONF"]
+           "broadcast_if_small", "path_exists", "OUTPUT_DIR_CONF"]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import snapshot_date
+from ..session import broadcast_if_small
 
 TSV_SUFFIX_PATTERN = r"([^/]+)_CD\.TSV$"
 
@@ -57,9 +58,9 @@ def bind_header(scanned: DataFrame) -> DataFrame:
     """One row per (data line, header column): the column's name and the line's value there.
 
     Surplus fields beyond the header are not returned; a short line gives
-    NULL values.  Headers are one row per file, so they join as a small side.
+    NULL values.
     """
-    headers = F.broadcast(file_headers(scanned).select("path", "header", "width"))
+    headers = broadcast_if_small(file_headers(scanned).select("path", "header", "width"))
     data = scanned.where((F.col("line_no") > 1) & F.col("utf8_ok"))
     joined = data.join(headers, "path")
     pairs = joined.select("path", "line_no", F.posexplode("header").alias("pos", "column_name"), "fields")

@@ -3,9 +3,11 @@
 The export's file header picks a file's columns and their order; the
 declared schema gives each column its type.  Types are the export
 documentation's: int, bigint, varchar(n), char(n), decimal(p,s), date and
-datetime, optionally followed by NOT NULL.  The registry ships the tables the
-loader is usually pointed at; ``register_schema`` or ``read_schema_text``
-add the others from the same ``table`` / ``column type`` text.
+datetime, optionally followed by NOT NULL.  The registry ships the tables with
+exceptions to the export's naming; columns of every other table get their type
+from their name (``kind_by_name``), as the export names dates, money and
+numbers alike in all tables.  ``register_schema_file`` adds exact declarations,
+text lengths included, from the same ``table`` / ``column type`` text.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.sql import Column as SqlColumn
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared types of the export files a snapshot load reads, one column per line
@@ -148,6 +152,33 @@ int_rate varchar(9)
 intr_cmteid varchar(9)
 """
 
+# How the export names its date and money columns, in every table.
+DATE_NAMES = r"(date|dt)[0-9]?$|^date_|_eff$|^rpt_(start|end)$|^deadline$"
+MONEY_NAMES = r"(?<!n)amt[0-9]?$|^amt_|amount|^aggregate$|_bal$|^(qtr|column)_[a-z0-9]$|^cum_|_total$|_ytd_"
+# Columns that hold whole numbers in every table.
+INT_NAMES = ("add_type", "adrid", "amend_id", "category", "category_type", "change_no", "code_id", "code_type",
+             "contributor_id", "county_cd", "district_cd", "elec_type", "election_type", "employer_id", "entity_type",
+             "filing_id", "filing_sequence", "fine_audit", "grace_period", "grp_id", "grp_type", "img_id",
+             "img_link_id", "img_link_type", "img_type", "interest_cd", "line_number", "link_type", "lobbyist_id",
+             "namid", "parm_definition", "per_grp_type", "period_id", "period_type", "race", "recipient_id", "rpt_id",
+             "rpt_type", "session_id", "session_yr_1", "session_yr_2", "show_b", "show_c", "special_audit",
+             "stmnt_status", "stmnt_type", "sub_category", "sub_category_type", "yr_of_elec")
+# Columns that hold whole numbers in tables matching the pattern and text elsewhere.
+INT_IN_TABLES = {
+    "entity_cd": "^f501_502$",
+    "entity_id": "^lobbying_chg_log$",
+    "filer_type": "^(filer_to_filer_type|filer_types|lobbying_chg_log)$",
+    "filing_type": "^filings$",
+    "firm_id": "^lobbyist_",
+    "line_item": "^(?!smry$)",
+    "moniker_pos": "^names$",
+    "office_cd": "^cvr_e530$",
+    "party_cd": "^filer_to_filer_type$",
+    "stmt_type": "^f501_502$",
+}
+# Longest text of columns whose names end alike, where all tables agree.
+TEXT_LENGTHS = {"_naml": 200, "_zip4": 10, "_phon": 20, "_fax": 20, "_email": 60, "_refno": 20, "_tid": 20}
+
 _TYPE = re.compile(r"^(int|bigint|varchar|char|decimal|date|datetime)\s*(?:\((\d+)(?:,\s*(\d+))?\))?"
                    r"(\s+not\s+null)?(?:\s+primary\s+key)?$", re.IGNORECASE)
 
@@ -242,3 +273,20 @@ def declared_frame(spark: SparkSession, registry: dict[str, list[Column]] | None
 def struct_type(table: str, registry: dict[str, list[Column]] | None = None) -> T.StructType:
     reg = REGISTRY if registry is None else registry
     return T.StructType([T.StructField(c.name, c.spark_type(), True) for c in reg[table]])
+
+
+def kind_by_name(table: SqlColumn, name: SqlColumn) -> SqlColumn:
+    """Type of a column of a table without declarations, by the export's naming."""
+    whole = name.isin(*INT_NAMES)
+    for column, tables in INT_IN_TABLES.items():
+        whole = whole | ((name == column) & table.rlike(tables))
+    return (F.when(name.rlike(DATE_NAMES), "date").when(whole, "int")
+            .when(name.rlike(MONEY_NAMES), "decimal").otherwise("varchar"))
+
+
+def length_by_name(name: SqlColumn) -> SqlColumn:
+    """Longest text of a column of a table without declarations; NULL for no limit."""
+    out = F.lit(None).cast("int")
+    for ending, length in TEXT_LENGTHS.items():
+        out = F.when(name.endswith(ending), length).otherwise(out)
+    return out

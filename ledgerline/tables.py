@@ -69,6 +69,14 @@ def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFram
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the tables in a data folder, in alphabetical order, on any file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+
+
 def money_items(tables) -> list[tuple[str, str, str]]:
     """(table, column, item name) for the money columns of the given tables.
 

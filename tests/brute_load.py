@@ -83,7 +83,7 @@ def breaks(v, kind, length):
     if kind == "date":
         return not ISO.match(t)
     if kind == "varchar":
-        return len(v) > length
+        return len(v.strip()) > length
     if kind == "int":
         return not re.match(r"^-?[0-9]*$", t)
     return False
