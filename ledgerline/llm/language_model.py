@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,27 +15,32 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from ..tables import read_table
 from .labels import fold
-from .text import mix, word_hashes
+from .text import BLANK_SEPARATED, mix, text_bytes, word_hashes
 
 # The token that ends every text and stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 
+# The bits of a hash that tell apart n-grams of one bucket.
+SHORT = np.uint64(2**32 - 1)
+
 # Share of the bigram estimate in a probability; the unigram estimate has the rest.
 BIGRAM_SHARE = 0.1
 
-# The filter takes at most this many bits, whatever the corpus; rarer bigrams, then rarer words, stay out of it.
-FILTER_BITS = 1 << 28
+# Filter bits for each level that an n-gram reaches; the filter grows with the corpus and errs alike at every size.
 BITS_PER_ENTRY = 10
 PROBES = 4
 
 # Exact counts of at most this many frequent words go to every worker; the others are joined.
 FREQUENT_WORDS = 500_000
 
-# Text bytes whose n-grams one task merges.
-BUCKET_BYTES = 32 << 20
+# Text bytes whose n-grams one task merges into one segment of the filter.
+BUCKET_BYTES = 8 << 20
+
+# N-grams that are looked up in a segment at once.
+LOOKED_UP_AT_ONCE = 500_000
 
 # Texts whose tokens are looked up together, and texts whose n-grams are counted together.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1_000
 COUNTED_AT_ONCE = 3_000
 
 
@@ -85,7 +91,8 @@ class CountFilter:
     bits: int
     buckets: int
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
+    def reached(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, 0 for one that was never counted."""
         found, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
         offset = bucket_of(grams, self.buckets) * (self.bits // 8)
         while len(alive):
@@ -95,18 +102,48 @@ class CountFilter:
                 byte = self.segments[offset[alive] + (place >> 3)]
                 alive = alive[(byte >> (place & 7).astype(np.uint8)) & 1 == 1]
             found[alive] = level
-        return typical_count(found)
+        return found
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        return typical_count(self.reached(grams))
+
+
+def short_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each n-gram above 32 bits of its hash.
+
+    A bucket holds a few million n-grams at any corpus size, so two of them
+    share these bits about once in a thousand, far less than the filter errs.
+    """
+    return bucket_of(grams, buckets).astype(np.uint64) << np.uint64(32) | grams & SHORT
 
 
-def _packed(kind: str, bucket: int, grams: np.ndarray, counts: np.ndarray) -> tuple:
-    return kind, bucket, grams.tobytes(), counts.astype(np.int64).tobytes()
+def by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """(bucket, start, stop) of each bucket that sorted keys lie in."""
+    ends = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+    return [(b, i, j) for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
 
 
-PACKED = "kind string, bucket int, grams binary, counts binary"
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Short sorted keys of one bucket as gaps, byte by byte: first all lowest bytes; the higher ones compress well."""
+    return np.diff((keys & SHORT).astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4")
+    return np.cumsum(gaps.ravel(), dtype=np.uint64)
+
+
+def _merged(rows: pd.DataFrame, unpack) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct n-grams of packed rows, with their total counts."""
+    grams = np.concatenate([np.empty(0, np.uint64), *map(unpack, rows["grams"])])
+    order = np.argsort(grams)
+    grams, counts = grams[order], np.frombuffer(b"".join(rows["counts"]), np.int64)[order]
+    first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
-    """Counts of all words and of all repeated bigrams, packed by bucket in sorted arrays.
+    """For each bucket, exact counts of its words and the filter segment of all its words and bigrams.
 
     Texts are counted thousands at a time before anything is shuffled, so a
     word that makes up a third of all tokens is one number per count.
@@ -115,67 +152,56 @@ def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), COUNTED_AT_ONCE):
-                tokens = [tokens_of(text) for text in batch["text"].iloc[start:start + COUNTED_AT_ONCE]]
-                for kind, grams in (("word", tokens), ("bigram", map(bigrams_of, tokens))):
-                    grams, counts = np.unique(np.concatenate(list(grams)), return_counts=True)
-                    place = bucket_of(grams, buckets)
-                    order = np.argsort(place, kind="stable")
-                    ends = np.searchsorted(place[order], np.arange(buckets + 1))
-                    yield pd.DataFrame([_packed(kind, b, grams[order[i:j]], counts[order[i:j]])
-                                        for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i],
-                                       columns=["kind", "bucket", "grams", "counts"])
+                tokens = np.concatenate([tokens_of(t) for t in batch["text"].iloc[start:start + COUNTED_AT_ONCE]])
+                words, counts = np.unique(tokens, return_counts=True)
+                keys = short_keys(words, buckets)
+                order = np.argsort(keys)
+                words, n = words[order], counts[order].astype(np.int64)
+                found = [("word", b, words[i:j].tobytes(), n[i:j].tobytes()) for b, i, j in by_bucket(keys[order], buckets)]
+                pairs, counts = np.unique(short_keys(bigrams_of(tokens), buckets), return_counts=True)
+                m = counts.astype(np.int64)
+                found += [("bigram", b, pack_sorted(pairs[i:j]), m[i:j].tobytes()) for b, i, j in by_bucket(pairs, buckets)]
+                yield pd.DataFrame(found, columns=["kind", "bucket", "grams", "counts"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
-        order = np.argsort(grams)
-        grams, counts = grams[order], np.frombuffer(b"".join(rows["counts"]), np.int64)[order]
-        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-        grams, counts = grams[first], np.add.reduceat(counts, first)
-        kind = rows["kind"].iloc[0]
-        kept = counts >= (2 if kind == "bigram" else 1)
-        return pd.DataFrame([_packed(kind, int(rows["bucket"].iloc[0]), grams[kept], counts[kept])],
-                            columns=["kind", "bucket", "grams", "counts"])
+        words, n = _merged(rows[rows["kind"] == "word"], lambda packed: np.frombuffer(packed, np.uint64))
+        pairs, m = _merged(rows[rows["kind"] == "bigram"], unpack_sorted)
+        grams, counts = np.append(words & SHORT, pairs), np.append(n, m)
+        bits = (int(levels(counts).sum()) * BITS_PER_ENTRY // 64 + 1) * 64
+        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "words": [words.tobytes()], "counts": [n.tobytes()],
+                             "segment": [filter_segment(grams, counts, bits).tobytes()]})
 
-    return docs.select("text").mapInPandas(count, PACKED).groupBy("kind", "bucket").applyInPandas(merge, PACKED)
+    return docs.select("text").mapInPandas(count, "kind string, bucket int, grams binary, counts binary") \
+        .groupBy("bucket").applyInPandas(merge, "bucket int, words binary, counts binary, segment binary")
 
 
 def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row.grams, np.uint64), np.frombuffer(row.counts, np.int64)
+    return np.frombuffer(row.words, np.uint64), np.frombuffer(row.counts, np.int64)
 
 
-def _level_sizes(counted: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
-    """(n-grams, occurrences) for each kind and level; a few dozen rows."""
+def _level_sizes(counted: DataFrame) -> dict[int, tuple[int, int]]:
+    """(words, occurrences) for each level; a few dozen rows."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 counts = _unpack(row)[1]
                 level = levels(counts)
-                yield pd.DataFrame({"kind": row.kind, "level": range(1, int(level.max(initial=0)) + 1)}).assign(
-                    grams=np.bincount(level)[1:], total=np.bincount(level, counts)[1:].astype(np.int64))
-
-    rows = counted.mapInPandas(measure, "kind string, level int, grams long, total long") \
-        .groupBy("kind", "level").agg(F.sum("grams").alias("grams"), F.sum("total").alias("total")).collect()
-    return {(r["kind"], r["level"]): (r["grams"], r["total"]) for r in rows}
+                yield pd.DataFrame({"level": range(1, int(level.max(initial=0)) + 1)}).assign(
+                    words=np.bincount(level)[1:], total=np.bincount(level, counts)[1:].astype(np.int64))
 
-
-def lowest_levels(sizes: dict[tuple[str, int], tuple[int, int]], entries: int) -> dict[str, int]:
-    """The level from which words and bigrams enter the filter so that it holds no more than ``entries``."""
-    lowest = {"word": 1, "bigram": 1}
-
-    def load() -> int:
-        return sum(grams * level for (kind, level), (grams, _) in sizes.items() if level >= lowest[kind])
-
-    while load() > entries:
-        lowest["bigram" if lowest["bigram"] <= lowest["word"] + 1 else "word"] += 1
-    return lowest
+    rows = counted.mapInPandas(measure, "level int, words long, total long") \
+        .groupBy("level").agg(F.sum("words").alias("words"), F.sum("total").alias("total")).collect()
+    return {r["level"]: (r["words"], r["total"]) for r in rows}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What workers need to score texts, and the counts of rarer words, which stay in Spark."""
+    """The filter's segments and the counts of rarer words, which stay in Spark, and what every worker needs."""
 
-    shared: Broadcast
+    segments: DataFrame
+    buckets: int
+    frequent: Broadcast
     train_tokens: int
     distinct: int
     rare: DataFrame
@@ -186,25 +212,12 @@ def train(docs: DataFrame) -> LanguageModel:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     counted = cut_lineage(count_ngrams(docs, buckets))
-    sizes = _level_sizes(counted)
-    lowest = lowest_levels(sizes, FILTER_BITS // BITS_PER_ENTRY)
-    entries = sum(grams * level for (kind, level), (grams, _) in sizes.items() if level >= lowest[kind])
-    bits = (entries * BITS_PER_ENTRY // buckets // 64 + 1) * 64
-    words = {level: n for (kind, level), (n, _) in sizes.items() if kind == "word"}
-    frequent = max(words, default=0) + 1
-    while frequent > 1 and sum(n for level, n in words.items() if level >= frequent - 1) <= FREQUENT_WORDS:
+    words = counted.select("words", "counts")
+    sizes = _level_sizes(words)
+    frequent = max(sizes, default=0) + 1
+    while frequent > 1 and sum(n for level, (n, _) in sizes.items() if level >= frequent - 1) <= FREQUENT_WORDS:
         frequent -= 1
 
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        grams, counts = (np.concatenate(x) for x in zip(*(_unpack(r) for r in rows.itertuples())))
-        kept = levels(counts) >= np.repeat([lowest[k] for k in rows["kind"]], [len(g) // 8 for g in rows["grams"]])
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1],
-                             "segment": [filter_segment(grams[kept], counts[kept], bits).tobytes()]})
-
-    segments = np.zeros(buckets * bits // 8, np.uint8)
-    for r in counted.groupBy("bucket").applyInPandas(build, "bucket int, segment binary").toLocalIterator():
-        segments[r.bucket * bits // 8:(r.bucket + 1) * bits // 8] = np.frombuffer(r.segment, np.uint8)
-
     def choose(common: bool):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -214,33 +227,68 @@ def train(docs: DataFrame) -> LanguageModel:
                     yield pd.DataFrame({"token": grams[kept].astype(np.int64), "n": counts[kept]})
         return run
 
-    only_words = counted.where(F.col("kind") == "word")
-    known = only_words.mapInPandas(choose(True), "token long, n long").toPandas()
+    known = words.mapInPandas(choose(True), "token long, n long").toPandas()
     tokens = known["token"].to_numpy(np.int64).astype(np.uint64)
     order = np.argsort(tokens)
-    total = sum(n for (kind, _), (_, n) in sizes.items() if kind == "word")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (CountFilter(segments, bits, buckets), tokens[order], known["n"].to_numpy(np.int64)[order]))
-    return LanguageModel(shared, total, sum(words.values()), only_words.mapInPandas(choose(False), "token long, n long"))
+    shared = docs.sparkSession.sparkContext.broadcast((tokens[order], known["n"].to_numpy(np.int64)[order]))
+    return LanguageModel(counted.select("bucket", "segment"), buckets, shared, sum(n for _, n in sizes.values()),
+                         sum(n for n, _ in sizes.values()), words.mapInPandas(choose(False), "token long, n long"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Blocks of texts: their ids, and their words in compressed lines, one for each text."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
+                # Line feeds separate words like spaces do, so none is left inside a text.
+                lines = b"\n".join(text_bytes(text).translate(BLANK_SEPARATED) for text in rows["text"])
+                yield pd.DataFrame({"ids": [rows["doc_id"].tolist()], "lines": [zlib.compress(lines, 1)]})
+
+    # Ids travel as text, which holds every number exactly, missing ones beside it.
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text") \
+        .mapInPandas(pack, "ids array<string>, lines binary").withColumn("block", F.monotonically_increasing_id())
 
 
-def score_tokens(tokens: list[np.ndarray], counts: CountFilter, total: int, distinct: int) -> list[float]:
-    """log10 probability of each token sequence.
+def _ngrams(row, buckets: int) -> tuple[np.ndarray, ...]:
+    """Of a block: its words, each token's place in them, all n-grams as sorted short keys, and words and pairs in these."""
+    texts = zlib.decompress(row.lines).decode("utf-8", "surrogatepass").split("\n")
+    words, places = np.unique(np.concatenate([tokens_of(text) for text in texts]), return_inverse=True)
+    # Every text ends with END, so the first token of the next one follows an end here as well.
+    keys, found = np.unique(short_keys(np.append(words, bigrams_of(words[places])), buckets), return_inverse=True)
+    return words, places, keys, found[:len(words)], found[len(words):]
 
-    A token's probability mixes its share of what followed the token before
-    it with its own smoothed share of all tokens, both from filter counts.
+
+def look_up(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    """(block, bucket, levels): the filter's levels of each block's distinct n-grams, in order.
+
+    N-grams are sent to the segment that may hold them, so no worker ever
+    needs more than one segment, and work grows in proportion to the texts.
     """
-    flat = np.concatenate(tokens)
-    words, place = np.unique(np.append(flat, END), return_inverse=True)
-    seen = counts.counts(words)
-    unigram = (seen + 0.5) / (total + 0.5 * (distinct + 1))
-    starts = np.cumsum([0, *map(len, tokens)])[:-1]
-    before = np.append(place[-1], place[:-2])
-    before[starts] = place[-1]
-    pairs = counts.counts(np.concatenate([bigrams_of(t) for t in tokens]))
-    follows = np.minimum(1.0, pairs / np.maximum(seen[before], 1.0))
-    chance = np.minimum(1.0, BIGRAM_SHARE * follows + (1 - BIGRAM_SHARE) * unigram[place[:-1]])
-    return np.add.reduceat(np.log10(chance), starts).tolist()
+    buckets = model.buckets
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                keys = _ngrams(row, buckets)[2]
+                yield pd.DataFrame([(row.block, b, pack_sorted(keys[i:j])) for b, i, j in by_bucket(keys, buckets)],
+                                   columns=["block", "bucket", "grams"])
+
+    def answer(asked: pd.DataFrame, segments: pd.DataFrame) -> pd.DataFrame:
+        grams = np.concatenate([np.empty(0, np.uint64), *map(unpack_sorted, asked["grams"])])
+        found = np.zeros(len(grams), np.uint8)
+        for segment in segments["segment"]:
+            known = CountFilter(np.frombuffer(segment, np.uint8), len(segment) * 8, 1)
+            for start in range(0, len(grams), LOOKED_UP_AT_ONCE):
+                found[start:start + LOOKED_UP_AT_ONCE] = known.reached(grams[start:start + LOOKED_UP_AT_ONCE])
+        ends = np.cumsum([0, *(len(g) // 4 for g in asked["grams"])]).tolist()
+        return pd.DataFrame({"block": asked["block"], "bucket": asked["bucket"],
+                             "levels": [found[i:j].tobytes() for i, j in zip(ends, ends[1:])]})
+
+    return blocks.select("block", "lines").mapInPandas(ask, "block long, bucket int, grams binary") \
+        .groupBy("bucket").cogroup(model.segments.groupBy("bucket")) \
+        .applyInPandas(answer, "block long, bucket int, levels binary")
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -248,36 +296,45 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``base_score`` is the exact smoothed unigram log10 probability.  Frequent
     words are looked up by the workers, all others joined with their counts.
-    Missing texts count as empty; repeated rows are scored each for itself.
+    For ``score``, a token's probability mixes its share of what followed the
+    token before it with its own smoothed share of all tokens, both from
+    filter counts.  Missing texts count as empty; repeated rows are scored
+    each for itself.
     """
-    shared, total, distinct = model.shared, model.train_tokens, model.distinct
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, known, n = shared.value
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
-                tokens = [tokens_of(text) for text in rows["text"]]
-                flat, starts = np.concatenate(tokens), np.cumsum([0, *map(len, tokens)])
-                place = np.minimum(np.searchsorted(known, flat), max(len(known) - 1, 0))
-                found = known[place] == flat if len(known) else np.zeros(len(flat), bool)
-                logs = np.where(found, np.log10((n[place] if len(n) else 0) + 0.5), 0.0)
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"], "n_tokens": np.diff(starts),
-                    "n_known": np.add.reduceat(found.astype(np.int64), starts[:-1]),
-                    "logs": np.add.reduceat(logs, starts[:-1]),
-                    "score": score_tokens(tokens, counts, total, distinct),
-                    "others": [t[~found[i:i + len(t)]].astype(np.int64) for t, i in zip(tokens, starts)]})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = cut_lineage(docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, n_tokens long, n_known long, logs double, score double, others array<long>")
+    shared, total, distinct, buckets = model.frequent, model.train_tokens, model.distinct, model.buckets
+
+    def run(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        known, n = shared.value
+        row = next(blocks.itertuples())
+        words, places, _, singles, pairs = _ngrams(row, buckets)
+        counts = typical_count(np.frombuffer(b"".join(answers.sort_values("bucket")["levels"]), np.uint8))
+        seen, together = counts[singles], counts[pairs]
+        end = np.searchsorted(words, END)
+        unigram = (seen + 0.5) / (total + 0.5 * (distinct + 1))
+        follows = np.minimum(1.0, together / np.maximum(seen[np.append(end, places[:-1])], 1.0))
+        chance = np.minimum(1.0, BIGRAM_SHARE * follows + (1 - BIGRAM_SHARE) * unigram[places])
+
+        place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+        found = known[place] == words if len(known) else np.zeros(len(words), bool)
+        logs = np.where(found, np.log10((n[place] if len(n) else 0) + 0.5), 0.0)
+        stops = np.flatnonzero(places == end) + 1
+        starts = np.append(0, stops[:-1])
+        return pd.DataFrame({
+            "doc_id": row.ids, "n_tokens": stops - starts,
+            "n_known": np.add.reduceat(found[places].astype(np.int64), starts),
+            "logs": np.add.reduceat(logs[places], starts), "score": np.add.reduceat(np.log10(chance), starts),
+            "others": [words[p[~found[p]]].astype(np.int64) for p in np.split(places, stops[:-1])]})
+
+    blocks = cut_lineage(pack_texts(docs))
+    scored = cut_lineage(blocks.groupBy("block").cogroup(look_up(blocks, model).groupBy("block")).applyInPandas(
+        run, "doc_id string, n_tokens long, n_known long, logs double, score double, others array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rest = scored.select("row", F.explode("others").alias("token")).join(model.rare, "token", "left") \
         .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("sum"))
     share = float(np.log10(total + 0.5 * (distinct + 1)))
     return scored.drop("others").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "n_tokens",
+        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("sum", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"), "score")
 

@@ -108,6 +108,18 @@ def test_language_model_counts_exactly_and_prefers_known_text(spark, monkeypatch
     assert all(better)
 
 
+@pytest.mark.parametrize("bucket", [500, 32 << 20])
+def test_language_model_knows_word_pairs_seen_once(spark, monkeypatch, bucket):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket)
+    names = [f"w{i}" for i in range(600)]
+    model = language_model.train(spark.createDataFrame([(1, " ".join(names), None, None)], DOCS))
+    texts = [(2**60 + 1, " ".join(names), None, None), (2, " ".join(names[::-1]), None, None), (None, None, None, None)]
+    found = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(texts, DOCS), model).collect()}
+    assert set(found) == {2**60 + 1, 2, None}
+    # In the same order, every pair was seen: each token is about 60 times as likely.
+    assert found[2**60 + 1].score - found[2].score > 600
+
+
 def test_count_filter_never_underestimates():
     grams = np.random.default_rng(7).integers(0, 2**64, 5_000, dtype=np.uint64)
     counts = np.arange(1, 5_001)
