@@ -16,7 +16,7 @@ TRAINED_ROLE = "assistant"
 # turn := TURN_START role LF text TURN_END LF.  Inside role and text, "<|" is written with a backslash in between.
 _MARK = re.compile(r"<(\\*)\|")
 _ESCAPED_MARK = re.compile(r"<\\(\\*)\|")
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+_TURN = re.compile(r"<\|im_start\|>([^\n<]*(?:<(?!\|)[^\n<]*)*)\n([^<]*(?:<(?!\|)[^<]*)*)<\|im_end\|>\n")
 
 
 def escape(text: str) -> str:
@@ -42,7 +42,10 @@ def render(role: str, text: str) -> str:
 
 
 def parse(rendered: str) -> list[tuple[str, str]] | None:
-    """The (role, text) turns of a transcript, or None if it is not one."""
+    """The (role, text) turns of a transcript, or None if it is not one.
+
+    A bare mark inside a role or text is refused: a tokenizer would read it as a control token.
+    """
     turns, at = [], 0
     while at < len(rendered):
         turn = _TURN.match(rendered, at)
