@@ -25,8 +25,8 @@ def toxicity_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group whose five-word shingles overlap by 80 percent or more."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,57 +19,74 @@ from .text import mix, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 
-# 30 bands of 6 minima: documents at similarity 0.85 share no band less than once in a million pairs.
-BANDS = 30
+# Minima in a band, and the share of pairs right at the threshold that may meet in no band.
 BAND_ROWS = 6
-MINIMA = BANDS * BAND_ROWS
+MISSED = 1e-6
 
-# Low bits kept of each minimum.
+# Low bits kept of each minimum, and the standard errors by which their estimate may fall short of the threshold.
 LOW_BITS = 2
+STANDARD_ERRORS = 5.5
 
 # Shingles that one task compares at once; larger clusters are split into blocks of this size.
 BLOCK_SHINGLES = 500_000
 
-_RANDOM = np.random.default_rng(6)
-_FLIPS = _RANDOM.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32)
-_FACTORS = _RANDOM.integers(0, 2**31, (MINIMA, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-
 SIGNATURE = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
                           T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("low_bits", T.BinaryType())])
 
 
+def band_count(percent: int) -> int:
+    """Bands that pairs at the threshold need to share one, but for MISSED of them: 30 at 85 percent, 46 at 80."""
+    alike = (percent / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+
+
+def estimate_margin(percent: int) -> float:
+    """How far below the threshold the estimate of a pair at the threshold may lie."""
+    chance = 0.5**LOW_BITS
+    agreeing = chance + (1 - chance) * percent / 100
+    return STANDARD_ERRORS * math.sqrt(agreeing * (1 - agreeing) / (band_count(percent) * BAND_ROWS)) / (1 - chance)
+
+
+@lru_cache(maxsize=2)
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(6)
+    return (random.integers(0, 2**32, (n, 1), dtype=np.uint32),
+            random.integers(0, 2**31, (n, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1))
+
+
 def shingle_set(text) -> np.ndarray:
     """Sorted distinct hashes of the runs of 5 words; a shorter text is one shingle, an empty one has none."""
     words = word_hashes(text)
     return np.unique(run_hashes(words, min(SHINGLE_WORDS, len(words)))) if len(words) else words
 
 
-def signature(text) -> tuple:
+def signature(text, n_bands: int) -> tuple:
     """Set size, digest of the set, one hash per band, and the packed low bits of all minima."""
     shingles = shingle_set(text)
     if not len(shingles):
         return 0, None, None, None
-    minima = np.full(MINIMA, 2**32 - 1, np.uint32)
+    flips, factors = _hash_functions(n_bands * BAND_ROWS)
+    minima = np.full(len(flips), 2**32 - 1, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(values), 2048):
-        np.minimum(minima, ((values[start:start + 2048] ^ _FLIPS) * _FACTORS).min(axis=1), out=minima)
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for column in minima.reshape(BANDS, BAND_ROWS).T:
+        np.minimum(minima, ((values[start:start + 2048] ^ flips) * factors).min(axis=1), out=minima)
+    bands = np.arange(n_bands, dtype=np.uint64)
+    for column in minima.reshape(n_bands, BAND_ROWS).T:
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + column)
     low = (minima[:, None] >> np.arange(LOW_BITS, dtype=np.uint32)) & 1
     return (len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), bands.astype(np.int64),
             np.packbits(low.astype(np.uint8)).tobytes())
 
 
-def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Estimated similarity of every pair of rows of packed low bits, corrected for chance agreement."""
+def estimated_similarity(left: np.ndarray, right: np.ndarray, minima: int) -> np.ndarray:
+    """Estimated similarity of every pair of rows of packed low bits of so many minima, corrected for chance agreement."""
     differing = np.zeros((len(left), len(right)), np.uint16)
     odd = np.uint64(0x5555555555555555)
     for a, b in zip(left.T, right.T):
         bits = a[:, None] ^ b
         differing += np.bitwise_count((bits | (bits >> np.uint64(1))) & odd)
     chance = 0.5**LOW_BITS
-    return ((1 - differing / MINIMA) - chance) / (1 - chance)
+    return ((1 - differing / minima) - chance) / (1 - chance)
 
 
 def _packed(low_bits: list[bytes]) -> np.ndarray:
@@ -81,7 +100,7 @@ def confirmed_links(nodes: list, sets: list[np.ndarray], bits: np.ndarray, sides
 
     ``sides`` is 0 for one block of rows and 1 for the other; with one side
     only, all its pairs count, else only pairs across.  Pairs whose estimate
-    lies over five standard errors below the threshold are passed over, and
+    lies further below the threshold than chance explains are passed over, and
     pairs that earlier links connect already add nothing; all others are
     compared on their full sets.
     """
@@ -97,10 +116,11 @@ def confirmed_links(nodes: list, sets: list[np.ndarray], bits: np.ndarray, sides
     within = len(set(sides.tolist())) < 2
     left, right = (np.arange(len(nodes)),) * 2 if within else (np.flatnonzero(sides == 0), np.flatnonzero(sides == 1))
     size = np.array([len(s) for s in sets])
+    minima, least = band_count(percent) * BAND_ROWS, percent / 100 - estimate_margin(percent)
     for start in range(0, len(left), 256):
         rows = left[start:start + 256]
-        close = estimated_similarity(bits[rows], bits[right])
-        possible = (close >= percent / 100 - 0.17) & (100 * np.minimum(size[rows][:, None], size[right])
+        close = estimated_similarity(bits[rows], bits[right], minima)
+        possible = (close >= least) & (100 * np.minimum(size[rows][:, None], size[right])
                                                        >= percent * np.maximum(size[rows][:, None], size[right]))
         if within:
             possible &= rows[:, None] < right
@@ -159,9 +179,14 @@ def _block_pairs(clustered: DataFrame, percent: int) -> DataFrame:
     return small.select(columns).unionByName(dealt.select(columns))
 
 
-@F.pandas_udf(SIGNATURE)
-def _signatures(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([signature(text) for text in texts], columns=SIGNATURE.names)
+def _signatures(percent: int):
+    """A column function that signs texts for comparison at the threshold."""
+    n_bands = band_count(percent)
+
+    def sign(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([signature(text, n_bands) for text in texts], columns=SIGNATURE.names)
+
+    return F.pandas_udf(sign, SIGNATURE)
 
 
 def _comparison(percent: int):
@@ -192,7 +217,7 @@ def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     them, never to each other, and the connected clusters are what tasks then
     compare by packed low bits and full sets.
     """
-    signed = cut_lineage(docs.select("doc_id", _signatures("text").alias("s")).select("doc_id", "s.*"))
+    signed = cut_lineage(docs.select("doc_id", _signatures(percent)("text").alias("s")).select("doc_id", "s.*"))
     usable = signed.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     sets = cut_lineage(usable.groupBy("digest").agg(F.min("doc_id").alias("node"), *[
         F.first(c).alias(c) for c in ("n_shingles", "bands", "low_bits")]))

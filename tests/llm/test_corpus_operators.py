@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import embeddings, language_model, near_duplicates, sharding
 from ledgerline.llm.labels import fold
 from pyspark.sql import functions as F
@@ -52,6 +53,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).count() == len(set(expected.values()))
 
 
+def test_corpus_keeps_one_of_two_documents_that_overlap_by_80_percent(spark):
+    names = [f"w{i}" for i in range(1_000)]
+    changed = [f"new{i}" if i % 50 == 25 else name for i, name in enumerate(names)]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (names, changed)]
+    assert 0.80 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(names), None, None), (2, " ".join(changed), None, None)], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()] == [1]
+    assert near_duplicates.drop_near_duplicates(docs).count() == 2
+
+
+@pytest.mark.parametrize("percent", [80, 85, 95])
+def test_pairs_at_the_threshold_meet_in_a_band(percent):
+    n = near_duplicates.band_count(percent)
+    assert (1 - (percent / 100) ** near_duplicates.BAND_ROWS) ** n <= 1e-6
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)
     monkeypatch.setattr(embeddings, "LEAF_VECTORS", 8)
