@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math datalist audio video canvas".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg math datalist audio video canvas".split())
+
+# Tags that do not end an open head; anything else starts the body.
+HEAD_PARTS = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
 
 # Blocks stand on lines of their own; spaced ones also have an empty line before and after.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure article section hr".split())
@@ -170,6 +173,13 @@ class PageReader(HTMLParser):
         self.tables: list[Element] = []
         self.lists: list[Element] = []
         self.title: list[str] = []
+        self.in_body = False
+
+    def _start_body(self) -> None:
+        """End the head before what cannot stand in it, unless that lies inside an element of the head."""
+        while self.path and self.path[-1].tag == "head":
+            self._pop()
+        self.in_body |= not self.path or self.path[-1].tag == "html" or not self.open["head"]
 
     def _close(self, tags: frozenset, bounds: frozenset) -> None:
         """End the outermost open element of the given tags that no boundary shields."""
@@ -191,6 +201,10 @@ class PageReader(HTMLParser):
             self._close(*IMPLIED_ENDS[tag])
         if tag in ENDS_PARAGRAPH:
             self._close(frozenset(("p",)), PARAGRAPH_BOUNDS)
+        if tag not in HEAD_PARTS:
+            self._start_body()
+        elif tag == "title" and not self.in_body and not self.open["head"]:
+            self.handle_starttag("head", [])
         values = dict(attrs)
         hidden = (bool(self.path) and self.path[-1].hidden or tag in HIDDEN or "hidden" in values
                   or bool(_CONCEALED.search(values.get("style") or "")))
@@ -268,6 +282,9 @@ class PageReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not self.path or self.path[-1].tag in ("html", "head"):
+            if _BLANKS.sub("", data):
+                self._start_body()
         if self.path and self.path[-1].hidden:
             if self.path[-1].tag == "title" and self.open["head"]:
                 self.title.append(data)

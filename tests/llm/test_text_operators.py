@@ -139,6 +139,19 @@ def test_chat_leaves_no_mark_inside_turns():
     assert chat.format_turn("user", "a < b | c") == "<|im_start|>user\na < b | c<|im_end|>\n"
 
 
+@pytest.mark.parametrize("html, expected", [
+    ("<html><head><title>x</title><p>text", ("x", "text")),
+    ("<html><head><meta charset=utf-8><title>x</title>\n text", ("x", "text")),
+    ("<!doctype html><title>x</title><p>text", ("x", "text")),
+    ("<html><head></head><title>x</title><style>p {}</style><p>text", ("x", "text")),
+    ("<head><noscript><img src=a>no</noscript><title>x</title></head><body>text", ("x", "text")),
+    ("<p>text<svg><title>no</title></svg>", ("", "text")),
+    ("text <head>more", ("", "text more")),
+])
+def test_page_text_ends_a_head_without_end_tag(html, expected):
+    assert page_text(html) == expected
+
+
 def test_page_text_lays_out_blocks_lists_and_tables(spark):
     html = """<html><head><title> A  b</title><script>x="</p>"</script></head><body>Hi <b>bo</b>ld<p>one<p>two<br>three
 <div hidden>no<p>no</div><ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><table><tr><th>Name<th>Amount<tr><td>Bob<td>12
