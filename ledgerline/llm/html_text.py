@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head title script style template noscript iframe object svg math datalist audio video canvas".split())
+HIDDEN = frozenset("head title script style template noscript iframe object datalist audio video canvas".split())
+
+# Parts of formulas and drawings that are not shown where they stand.
+HIDDEN_IN_DRAWINGS = frozenset("""annotation annotation-xml clippath defs desc filter marker mask metadata pattern
+                                  symbol""".split())
 
 # Tags that do not end an open head; anything else starts the body.
 HEAD_PARTS = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
@@ -207,6 +211,7 @@ class PageReader(HTMLParser):
             self.handle_starttag("head", [])
         values = dict(attrs)
         hidden = (bool(self.path) and self.path[-1].hidden or tag in HIDDEN or "hidden" in values
+                  or tag in HIDDEN_IN_DRAWINGS and bool(self.open["svg"] or self.open["math"])
                   or bool(_CONCEALED.search(values.get("style") or "")))
         element = Element(tag, hidden)
         if not hidden:
@@ -217,6 +222,9 @@ class PageReader(HTMLParser):
 
     def _start(self, element: Element, values: dict) -> None:
         tag, layout = element.tag, self.layouts[-1]
+        if tag == "text" and self.open["svg"]:
+            # Labels of a drawing stand apart.
+            layout.space_before = True
         if tag == "br":
             layout.end_line(keep_empty=not layout.line)
         elif tag in CELLS and self.tables:
@@ -268,6 +276,8 @@ class PageReader(HTMLParser):
                 layout.end_line()
         elif tag in LISTS:
             self.lists.pop()
+        elif tag == "text" and self.open["svg"]:
+            layout.space_before = True
         if tag in BLOCKS:
             layout.end_block(tag in SPACED and not (tag in LISTS and self.lists))
 

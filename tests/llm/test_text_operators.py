@@ -152,6 +152,13 @@ def test_page_text_ends_a_head_without_end_tag(html, expected):
     assert page_text(html) == expected
 
 
+def test_page_text_shows_formulas_and_labels_of_drawings():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>1</mn></mrow><annotation>no</annotation></semantics></math>"
+    drawing = """<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><metadata>no</metadata><path d="M0"/>
+<text x=1>Inlet</text><text x=9>Outlet</text></svg>"""
+    assert page_text(f"<p>So {formula}.<p>{drawing}end") == ("", "So a=1.\n\nInlet Outlet end")
+
+
 def test_page_text_lays_out_blocks_lists_and_tables(spark):
     html = """<html><head><title> A  b</title><script>x="</p>"</script></head><body>Hi <b>bo</b>ld<p>one<p>two<br>three
 <div hidden>no<p>no</div><ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><table><tr><th>Name<th>Amount<tr><td>Bob<td>12
