@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -150,30 +151,8 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame:
         pack, "block long, low long, high long, nodes binary, copies binary, vectors binary")
 
 
-def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Link every two vectors whose cosine reaches the threshold.
-
-    Returns one row per input row: vec_id, n_links (other rows linked
-    directly), component_id (smallest vec_id reachable, itself included) and
-    kept (vec_id = component_id).  Vectors that are missing, empty, all zero,
-    hold NULL or non-finite numbers, or have another length than most, link
-    with nothing, nor do rows without a vec_id.  Rows that repeat a vec_id
-    count as separate vectors.
-
-    Equal vectors are joined once and counted with their copies.  Blocks
-    whose first cells are neighbours meet in one task each, so no pair of
-    vectors is ever written out: a task returns link counts and at most one
-    connection per vector.
-    """
-    usable = F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0) \
-        & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    common = embeddings.where(usable).groupBy(F.size("embedding").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    dimensions = common["n"] if common else 1
-    rows = embeddings.select("vec_id", "embedding").withColumn(
-        "digest", F.when(usable & (F.size("embedding") == dimensions), F.sha2(F.to_json("embedding"), 256)))
-    vectors = cut_lineage(rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")))
+def _links(vectors: DataFrame, dimensions: int, cosine: float) -> DataFrame:
+    """(node, links, root) of vectors of one length: link counts and connections, a few rows per vector."""
     blocks = cut_lineage(_blocks(vectors, principal_axes(vectors, dimensions), cosine))
     near = blocks.select("block", F.explode(F.sequence(F.col("low") - 1, F.col("high") + 1)).alias("cell"))
     reach = blocks.select(F.col("block").alias("other"), F.explode(F.sequence("low", "high")).alias("cell"))
@@ -191,7 +170,33 @@ def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
         roots = [search.find(i) for i in linked.tolist()]
         return pd.DataFrame({"node": nodes[linked], "links": search.links[linked], "root": nodes[roots]})
 
-    links = cut_lineage(sent.groupBy("a", "b").applyInPandas(compare, "node long, links long, root long"))
+    return sent.groupBy("a", "b").applyInPandas(compare, "node long, links long, root long")
+
+
+def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Link every two vectors whose cosine reaches the threshold.
+
+    Returns one row per input row: vec_id, n_links (other rows linked
+    directly), component_id (smallest vec_id reachable, itself included) and
+    kept (vec_id = component_id).  Vectors that are missing, empty, all zero,
+    or hold NULL or non-finite numbers link with nothing, nor do rows without
+    a vec_id.  Vectors are compared with those of their own length.  Rows that
+    repeat a vec_id count as separate vectors.
+
+    Equal vectors are joined once and counted with their copies.  Blocks
+    whose first cells are neighbours meet in one task each, so no pair of
+    vectors is ever written out: a task returns link counts and at most one
+    connection per vector.
+    """
+    usable = F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0) \
+        & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    rows = embeddings.select("vec_id", "embedding").withColumn(
+        "digest", F.when(usable, F.sha2(F.to_json("embedding"), 256)))
+    vectors = cut_lineage(rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(
+        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")))
+    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where(F.col("count") > 1).orderBy("n").collect()
+    links = cut_lineage(reduce(DataFrame.unionByName, [
+        _links(vectors.where(F.size("embedding") == n), n, cosine) for n in [r["n"] for r in lengths] or [1]]))
     groups = connected_components(links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     found = vectors.select("digest", "node", "copies") \
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left") \

@@ -87,6 +87,13 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert embeddings.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 0.0, 1.0]), (4, [1.0, 0.0]), (5, [1.0, 0.1]), (6, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_vectors(frame).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_shards_hold_equal_bytes_in_gapless_slots(spark):
     rng = np.random.default_rng(5)
     texts = ["é" * int(n) for n in rng.integers(0, 400, 3_000)] + ["same text again"] * 1_500 + [None, ""]
