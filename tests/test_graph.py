@@ -27,3 +27,17 @@ def test_hub_separate_pairs_loops_and_nulls(spark):
 
 def test_no_edges(spark):
     assert components(spark, []) == {}
+
+
+def test_small_tasks_give_the_same_components(spark, monkeypatch):
+    from ledgerline.functions import graph
+    monkeypatch.setattr(graph, "CHUNK", 7)
+    pairs = [(f"n{i}", f"n{i * 7 % 300}") for i in range(300)]
+    edges = spark.createDataFrame(pairs, "src string, dst string").repartition(9)
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    label = {n: n for pair in pairs for n in pair}
+    for _ in label:
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    # A loop is no link, so its node appears only if another node is linked to it.
+    assert found == {n: c for n, c in label.items() if any(n in p and p[0] != p[1] for p in pairs)}
