@@ -1,4 +1,4 @@
-"""Contributors and committees: totals, approximate statistics, transfer networks, name variants."""
+"""Contributors and committees: totals, approximate statistics, transfer networks."""
 
 from __future__ import annotations
 
@@ -122,45 +122,6 @@ def committee_transfer_components(filings: DataFrame, schedules: dict[str, DataF
     return labels.join(sizes, "component").select(F.col("node").alias("filer_id"), "component", "size")
 
 
-def _name_tokens(col: str):
-    cleaned = F.regexp_replace(F.upper(F.trim(F.col(col))), r"[^A-Z0-9 ]", " ")
-    return F.trim(F.regexp_replace(cleaned, " +", " "))
-
-
-def contributor_name_matching(rcpt: DataFrame) -> DataFrame:
-    """Group contributor spellings that name the same person or organisation.
-
-    Each spelling (the contributor key) is linked to blocking keys that
-    survive common variants: punctuation and spacing removed, name tokens in
-    sorted order (so 'SMITH JOHN' meets 'JOHN SMITH'), and a phonetic key of
-    the last name with the first initial and ZIP (so 'SMYTH' meets 'SMITH').
-    Spellings sharing any key are one entity; entities are the connected
-    components of the spelling-key graph, which links each spelling to a
-    few keys instead of pairing spellings with each other.
-    """
-    rows = rcpt.where(has_contributor())
-    last, first = _name_tokens("ctrib_naml"), _name_tokens("ctrib_namf")
-    zip5 = F.coalesce(F.substring(F.trim(F.col("ctrib_zip4")), 1, 5), F.lit(""))
-    spelled = rows.select(contributor_key().alias("spelling"), last.alias("_l"), first.alias("_f"),
-                          zip5.alias("_z"))
-    per_spelling = spelled.groupBy("spelling", "_l", "_f", "_z").agg(F.count(F.lit(1)).alias("rows"))
-    tokens = F.array_join(F.array_sort(F.split(F.concat_ws(" ", "_l", "_f"), " ")), " ")
-    keys = per_spelling.select("spelling", F.explode(F.array(
-        F.concat(F.lit("t:"), tokens, F.lit("|"), F.col("_z")),
-        F.concat(F.lit("p:"), F.soundex("_l"), F.lit("|"), F.substring("_f", 1, 1), F.lit("|"), F.col("_z")),
-    )).alias("key"))
-    edges = keys.select(F.concat(F.lit("s:"), F.col("spelling")).alias("src"), F.col("key").alias("dst"))
-    labels = connected_components(edges)
-    spellings = labels.where(F.col("node").startswith("s:")).select(
-        F.expr("substring(node, 3)").alias("spelling"), F.expr("substring(component, 3)").alias("_c"))
-    # The smallest node of a component is a key ("p:" < "s:" < "t:") unless spellings come first,
-    # so name each entity by its smallest spelling instead.
-    named = spellings.groupBy("_c").agg(F.min("spelling").alias("entity"), F.count(F.lit(1)).alias("spellings"))
-    out = spellings.join(named, "_c").join(per_spelling.groupBy("spelling").agg(F.sum("rows").alias("rows")),
-                                           "spelling")
-    return out.select("spelling", "entity", "spellings", "rows")
-
-
 # ---- jobs over a data folder -------------------------------------------------
 
 def publish_contributions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -196,10 +157,6 @@ def committee_transfer_components_job(spark: SparkSession, data_dir: str) -> Dat
                                          tb.read_tables(spark, data_dir, ("rcpt", "expn")))
 
 
-def contributor_name_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contributor_name_matching(_rcpt(spark, data_dir))
-
-
 # ---- the exact jobs above stated as SQL (DuckDB), checked by the tests ------
 
 _KEY = """upper(trim(coalesce(ctrib_naml, ''))) || '|' || upper(trim(coalesce(ctrib_namf, ''))) || '|'

@@ -68,14 +68,3 @@ def test_top_contributors_bounds(spark, sf001):
             assert k not in got
     for k, est in got.items():
         assert counts[k] - C.TOP_ERROR * total <= est <= counts[k]
-
-
-def test_name_matching_links_variants(spark):
-    # Made-up contributors: two spellings of one person, one unrelated person.
-    rows = [(1, "Smith", "John", "90001"), (2, "SMYTH ", "john", "90001-1234"), (3, "John", "Smith", "90001"),
-            (4, "Garcia", "Ana", "90210"), (5, None, "Nobody", "90000")]
-    df = spark.createDataFrame(rows, "filing_id long, ctrib_naml string, ctrib_namf string, ctrib_zip4 string")
-    out = {r["spelling"]: r["entity"] for r in C.contributor_name_matching(df).collect()}
-    assert out["SMITH|JOHN|90001"] == out["SMYTH|JOHN|90001"] == out["JOHN|SMITH|90001"]
-    assert out["GARCIA|ANA|90210"] != out["SMITH|JOHN|90001"]
-    assert len(out) == 4
