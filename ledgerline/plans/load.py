@@ -12,9 +12,10 @@ One pass over the lines does all files at once:
 Tables without declared columns are typed by the names in their header.  A
 file with an unreadable header, or one naming a column that its declared table
 lacks, fails alone: its lines are rejected with reason 'schema' and its audit
-row carries NULL counts; the other files load.  Outputs are
-written in overwrite mode (typed tables, rejects) or as a partition keyed by
-the load time (audit), so a restarted load replaces rather than repeats.
+row carries NULL counts; the other files load.  Typed tables and rejects
+are written beside the old ones and published together as the last step, and
+audit rows are a partition keyed by the load time.  A load that stops leaves
+the old tables as they were, and a restarted one replaces rather than repeats.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from ..operators.validate import WHITE_SPACE, bad_columns, typed_value, violatio
 from ..session import broadcast_if_small, cut_lineage, path_exists, run_dir
 from ..sources import schemas
 from ..sources.export import file_headers, read_export_files, scan_tsv_lines, target_of
+from ..sources.releases import new_release, publish
 
 MISSING = "MISSING"
 
@@ -232,10 +234,12 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
                 registry=None, rules: RepairRules = PRESET_RULES, strict: bool = False) -> DataFrame:
     """Load every export file: write typed tables, rejects and audit rows; return the per-file summary.
 
-    ``out_dir`` receives ``tables/<target>.parquet`` (the target's newest
-    loaded snapshot, replaced on every load), so that ``<out_dir>/tables`` is a
-    data folder for the reports, ``rejects`` and ``file_imports`` (one
-    partition per load time).  Paths not ending in _CD.TSV only get an audit row.  ``lines`` has (path, line_no, line).
+    ``<out_dir>/tables`` becomes a data folder for the reports: ``read_table``
+    finds each target's newest loaded snapshot there, and the table ``rejects``.
+    A load replaces all of these in one step once everything is written;
+    tables of targets that the lines lack stay.  ``<out_dir>/file_imports``
+    receives the audit rows, one partition per load time.  Paths not ending in
+    _CD.TSV only get an audit row.  ``lines`` has (path, line_no, line).
     """
     spark = lines.sparkSession
     reg = schemas.REGISTRY if registry is None else registry
@@ -252,14 +256,16 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
               .select("target", F.struct("path", "header").alias("_file"),
                       snapshot_folder(F.col("path")).alias("_folder"))
               .groupBy("target").agg(F.max_by("_file", "_folder").alias("_file")))
-    writes = []
+    data_dir = f"{out_dir}/tables"
+    release, writes, names = new_release(data_dir), [], [tb.REJECTS]
     for row in newest.collect():
         path, header = row["_file"]["path"], list(row["_file"]["header"])
         own = classified.where((F.col("target") == row["target"]) & (F.col("path") == path))
         rows = typed_rows(own, row["target"], reg, header).drop("path", "line_no")
-        writes.append((rows.write.mode("overwrite"), tb.table_path(f"{out_dir}/tables", row["target"])))
+        writes.append((rows.write, tb.table_path(release, row["target"])))
+        names.append(row["target"])
     exported = F.col("target").isNotNull()
-    writes.append((reject_report(classified.where(exported)).write.mode("overwrite"), f"{out_dir}/rejects"))
+    writes.append((reject_report(classified.where(exported)).write, tb.table_path(release, tb.REJECTS)))
 
     when = F.lit(load_time) if load_time is not None else default_load_time(lines)
     log = _continued_log(spark, load_log, f"{out_dir}/file_imports", when)
@@ -268,6 +274,7 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
                    .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_run"),
                    f"{out_dir}/file_imports"))
     _write_all(writes)
+    publish(spark, data_dir, release, names)
     return summary.where(exported).select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
 
 

@@ -44,7 +44,8 @@ def newest_snapshot(lines: DataFrame) -> DataFrame:
 def _load(lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     load_export(newest_snapshot(lines), out_dir)
     folder = f"{out_dir}/tables"
-    return tb.read_tables(lines.sparkSession, folder, tb.table_names(lines.sparkSession, folder))
+    names = [name for name in tb.table_names(lines.sparkSession, folder) if name != tb.REJECTS]
+    return tb.read_tables(lines.sparkSession, folder, names)
 
 
 def export_filing_report(lines: DataFrame, forms: DataFrame, out_dir: str, date_from=REPORT_FROM,

@@ -30,7 +30,7 @@ def snapshot_refresh(lines: DataFrame, manifest: DataFrame, load_log: DataFrame,
     todays = lines.where(snapshot_folder(F.col("path")) == newest)
     summary = load_export(todays, out_dir, load_log, load_time)
     loaded = [r["target"] for r in summary.where(F.col("num_loaded") > 0).select("target").distinct().collect()]
-    cluster_tables({t: spark.read.parquet(tb.table_path(f"{out_dir}/tables", t)) for t in loaded}, f"{out_dir}/clustered")
+    cluster_tables(tb.read_tables(spark, f"{out_dir}/tables", loaded), f"{out_dir}/clustered")
     log = load_log.select("pk", "filename", "num_read", "error_count", "import_dt").unionByName(
         spark.read.parquet(f"{out_dir}/file_imports").select("pk", "filename", "num_read", "error_count",
                                                               "import_dt"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .sources.releases import published
+
 # Tables of a loaded export that the reports read.
 FILING_INDEX = "filer_filings"
 FILER_NAMES = "filername"
@@ -55,18 +57,23 @@ MANIFEST = "export_files"
 LOAD_LOG = "file_imports"
 EXPORT_LINES = "export_lines"
 
+# Rejected lines, which a load writes beside its typed tables.
+REJECTS = "rejects"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table of a data folder: as last published there, else ``<data_dir>/<name>.parquet``."""
+    return read_tables(spark, data_dir, [name])[name]
 
 
 def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    """Read several tables of a data folder, all as of one moment."""
+    paths = published(spark, data_dir)
+    return {name: spark.read.parquet(paths.get(name, table_path(data_dir, name))) for name in names}
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
@@ -74,7 +81,8 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
     entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
     names = [entry.getPath().getName() for entry in entries]
-    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+    return sorted({name.removesuffix(".parquet") for name in names if name.endswith(".parquet")}
+                  | set(published(spark, data_dir)))
 
 
 def money_items(tables) -> list[tuple[str, str, str]]:

@@ -106,10 +106,10 @@ def test_load_export_writes_tables_and_is_repeatable(spark, scratch, sf001):
     lines = tb.read_table(spark, sf001, "export_lines")
     log = tb.read_table(spark, sf001, "file_imports")
     first = sorted(L.load_export(lines, out, log, "2023-01-04 00:00:00").collect())
-    tables_once = {t: spark.read.parquet(f"{out}/tables/{t}.parquet").count() for t in ("rcpt", "filername", "names")}
+    tables_once = {t: tb.read_table(spark, f"{out}/tables", t).count() for t in ("rcpt", "filername", "names")}
     second = sorted(L.load_export(lines, out, log, "2023-01-04 00:00:00").collect())
     assert first == second
-    assert tables_once == {t: spark.read.parquet(f"{out}/tables/{t}.parquet").count() for t in ("rcpt", "filername", "names")}
+    assert tables_once == {t: tb.read_table(spark, f"{out}/tables", t).count() for t in ("rcpt", "filername", "names")}
     audit = spark.read.parquet(f"{out}/file_imports")
     assert audit.count() == len(first)
     assert audit.agg(F.min("pk")).first()[0] == log.agg(F.max("pk")).first()[0] + 1
