@@ -10,8 +10,13 @@ the higher-order functions run only on rows that a cheap width test selects.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +25,7 @@ from ..functions.dates import mdy_to_iso
 
 @dataclass(frozen=True)
 class StitchRule:
-    """A record split after ``head`` fields: the next line holds ``tail`` fields, the first one empty."""
+    """A record split after ``head`` fields: the next line holds ``tail`` fields (another number), the first one empty."""
 
     target: str
     head: int
@@ -75,46 +80,84 @@ PRESET_RULES = RepairRules(stitch=STITCH_PRESETS, stray_targets=STRAY_TARGETS, p
                            patches=PATCH_PRESETS, trims=TRIM_PRESETS)
 
 
-def stitch_broken_rows(data: DataFrame, rules=STITCH_PRESETS) -> DataFrame:
-    """Rejoin records split over two adjacent lines.
+def _is_text(line: bytes) -> bool:
+    try:
+        line.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
 
-    ``data`` has (path, target, line_no, fields).  Lines of tables without
-    a rule pass straight through, without a shuffle.  In the others only data
-    lines of a rule's head or tail width take part in the pairing self-join
-    (on the next line number), so pairs are found among few lines and may
-    straddle any split.  Each pair yields two markers (head: its tail's fields; tail:
-    absorbed), joined back to the table's lines on (path, line_no).  The marker side
-    is small, and AQE broadcasts it after measuring it; past the broadcast
-    limit the join falls back to a shuffle join.  Returns ``data`` with
-    ``fields`` replaced by head + tail[1:] on heads, plus ``stitched`` and
-    ``absorbed`` flags.
+
+def stitch_within_splits(lines: DataFrame, rules=STITCH_PRESETS) -> DataFrame:
+    """Rejoin split records whose two lines lie next to each other in one split of the input.
+
+    ``lines`` has (path, line_no, line).  A head takes over its tail from the
+    first tab on and is ``stitched``; the tail is ``absorbed``.  A head or tail
+    whose neighbour was not at hand is an ``edge``, for ``stitch_edges`` to
+    settle.  Lines are read once and never shuffled.
+    """
+    def widths(path: str) -> dict[int, int]:
+        """Tail width for each head width of this file's rules."""
+        return {r.head: r.tail for r in rules if path.upper().endswith(f"/{r.target.upper()}_CD.TSV")}
+
+    def stitched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A head at the end of a batch is held back, as its tail may come first in the next one.
+        held, previous = None, (None, 0)
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if len(rows):
+                done, held = pair(rows, previous)
+                previous = rows["path"].iloc[-1], rows["line_no"].iloc[-1]
+                yield done
+        if held is not None:
+            yield held.assign(stitched=False, absorbed=False, edge=True)
+
+    def pair(rows: pd.DataFrame, previous: tuple) -> tuple[pd.DataFrame, pd.DataFrame | None]:
+        files, names = pd.factorize(rows["path"])
+        numbers, text, rules_of = rows["line_no"].to_numpy(), rows["line"].tolist(), [widths(name) for name in names]
+        # Fields that a head's tail must have, and fields of a tail; 0 for all other lines.
+        wanted, given = np.zeros((2, len(rows)), np.int64)
+        for i in np.flatnonzero(np.array([len(r) > 0 for r in rules_of])[files] & (numbers > 1)).tolist():
+            size, heads = text[i].count(b"\t") + 1, rules_of[files[i]]
+            if (size in heads or size in heads.values()) and _is_text(text[i]):
+                wanted[i], given[i] = heads.get(size, 0), size if size in heads.values() else 0
+        head, tail = wanted > 0, given > 0
+        follows = np.append(previous == (names[0], numbers[0] - 1),
+                            (files[1:] == files[:-1]) & (numbers[1:] == numbers[:-1] + 1))
+        absorbed = tail & follows & np.append(False, wanted[:-1] == given[1:])
+        joined = np.append(absorbed[1:], False)
+        for i in np.flatnonzero(joined).tolist():
+            end = text[i + 1].strip(b"\r")
+            text[i] = text[i].strip(b"\r") + end[end.index(b"\t"):]
+        done = rows.assign(line=text, stitched=joined, absorbed=absorbed,
+                           edge=(head & ~np.append(follows[1:], False)) | (tail & ~follows))
+        return (done.iloc[:-1], rows.iloc[-1:]) if head[-1] else (done, None)
+
+    return lines.select("path", "line_no", "line").mapInPandas(
+        stitched, "path string, line_no long, line binary, stitched boolean, absorbed boolean, edge boolean")
+
+
+def stitch_edges(edges: DataFrame, rules=STITCH_PRESETS) -> DataFrame:
+    """Settle the heads and tails that ``stitch_within_splits`` left open: a few lines per split.
+
+    ``edges`` has path, target, line_no and fields among its columns.  Heads
+    found get their tail's fields without the first; all others stay as they are.
     """
-    ruled = F.coalesce(F.col("target").isin(*sorted({r.target for r in rules})), F.lit(False))
-    others, data = data.where(~ruled), data.where(ruled)
-    cond = F.lit(False)
-    for r in rules:
-        cond = cond | ((F.col("target") == r.target) & F.size("fields").isin(r.head, r.tail))
-    short = data.where(cond & (F.col("line_no") > 1)).select("path", "target", "line_no", "fields")
-    pair_ok = F.lit(False)
-    for r in rules:
-        pair_ok = pair_ok | ((F.col("h.target") == r.target) & (F.size("h.fields") == r.head)
-                             & (F.size("t.fields") == r.tail))
-    pairs = short.alias("h").join(
-        short.alias("t"),
-        (F.col("h.path") == F.col("t.path")) & (F.col("t.line_no") == F.col("h.line_no") + 1)).where(pair_ok)
-    markers = pairs.select(F.col("h.path").alias("path"), F.inline(F.array(
-        F.struct(F.col("h.line_no").alias("line_no"), F.col("t.fields").alias("_tail"),
-                 F.lit(False).alias("_absorbed")),
-        F.struct(F.col("t.line_no").alias("line_no"), F.lit(None).cast("array<string>").alias("_tail"),
-                 F.lit(True).alias("_absorbed")))))
-    joined = data.join(markers, ["path", "line_no"], "left")
-    stitched = F.col("_tail").isNotNull()
-    rejoined = joined.select(
-        *[c for c in data.columns if c != "fields"],
-        F.when(stitched, F.concat("fields", F.slice("_tail", 2, F.size("_tail")))).otherwise(F.col("fields"))
-        .alias("fields"),
-        stitched.alias("stitched"), F.coalesce("_absorbed", F.lit(False)).alias("absorbed"))
-    return rejoined.unionByName(others.withColumns({"stitched": F.lit(False), "absorbed": F.lit(False)}))
+    size, no = F.size("fields"), F.lit(False)
+    head = reduce(or_, [(F.col("target") == r.target) & (size == r.head) for r in rules], no)
+    tail = reduce(or_, [(F.col("target") == r.target) & (size == r.tail) for r in rules], no)
+    ends = F.array(F.struct(F.when(head, F.col("line_no")).alias("line_no"), size.alias("_head"), F.lit(None).alias("_tail")),
+                   F.struct(F.when(tail, F.col("line_no") - 1).alias("line_no"), F.lit(None).alias("_head"),
+                            F.col("fields").alias("_tail")))
+    fits = reduce(or_, [(F.col("target") == r.target) & (F.col("_head") == r.head) & (F.size("_tail") == r.tail) for r in rules], no)
+    pairs = edges.select("path", "target", F.inline(ends)).where(F.col("line_no").isNotNull()) \
+        .groupBy("path", "target", "line_no").agg(F.max("_head").alias("_head"), F.max("_tail").alias("_tail")).where(fits)
+    roles = F.array(F.struct("line_no", "_tail", F.lit(False).alias("_gone")),
+                    F.struct((F.col("line_no") + 1).alias("line_no"), F.lit(None).alias("_tail"), F.lit(True).alias("_gone")))
+    found = edges.join(pairs.select("path", F.inline(roles)), ["path", "line_no"], "left")
+    fields = F.when(F.col("_tail").isNotNull(), F.concat("fields", F.slice("_tail", 2, F.size("_tail")))).otherwise(F.col("fields"))
+    return found.withColumns({"fields": fields, "stitched": F.col("_tail").isNotNull(),
+                              "absorbed": F.coalesce("_gone", F.lit(False))}).select(*edges.columns)
 
 
 def drop_stray_field(fields: Column, target: Column, width: Column, rules: RepairRules = PRESET_RULES) -> Column:

@@ -2,11 +2,12 @@
 
 One pass over the lines does all files at once:
 
-1. split each line into fields (invalid UTF-8 lines are rejected alone);
-2. bind each file's header and declared types (one small row per file);
-3. rejoin split records, then repair stray, surplus and shifted fields;
-4. normalise dates, turn '' into NULL, check widths and types;
-5. persist the classified lines once; typed tables, rejects and the audit
+1. rejoin split records whose two lines lie in one split of the input;
+2. split each line into fields (invalid UTF-8 lines are rejected alone);
+3. bind each file's header and declared types (one small row per file);
+4. repair stray, surplus and shifted fields;
+5. normalise dates, turn '' into NULL, check widths and types;
+6. persist the classified lines once; typed tables, rejects and the audit
    row per file are all read from that copy.
 
 Tables without declared columns are typed by the names in their header.  A
@@ -28,12 +29,12 @@ from pyspark.sql import functions as F
 from .. import tables as tb
 from ..functions.dates import snapshot_folder
 from ..operators.repair import (PRESET_RULES, RepairRules, blank_to_null, drop_stray_field, naml_positions,
-                                normalize_dates, patch_known_rows, realign_name_fields, stitch_broken_rows,
-                                trim_trailing_fields)
+                                normalize_dates, patch_known_rows, realign_name_fields, stitch_edges,
+                                stitch_within_splits, trim_trailing_fields)
 from ..operators.validate import WHITE_SPACE, bad_columns, typed_value, violations
 from ..session import broadcast_if_small, cut_lineage, path_exists, run_dir
 from ..sources import schemas
-from ..sources.export import file_headers, read_export_files, scan_tsv_lines, target_of
+from ..sources.export import file_headers, read_export_files, scan_tsv_lines, split_line, target_of
 from ..sources.releases import new_release, publish
 
 MISSING = "MISSING"
@@ -63,20 +64,30 @@ def typed_headers(scanned: DataFrame, registry=None) -> DataFrame:
         naml_positions(F.col("header")).alias("naml_pos"))
 
 
+def scan_stitched(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
+    """Lines split into fields, after records split over two lines of one input split were rejoined."""
+    ok, fields = split_line(F.col("line"))
+    return stitch_within_splits(lines, rules.stitch).select(
+        "path", "line_no", target_of(F.col("path")).alias("target"), ok.alias("utf8_ok"), fields.alias("fields"),
+        "stitched", "absorbed", "edge")
+
+
 def prepare_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESET_RULES) -> DataFrame:
     """Every line with its file's header info and the repaired fields of its record.
 
-    Columns: path, target, line_no, utf8_ok, raw (fields as split), fields
-    (after stitching), repaired (after all field repairs), stitched,
-    absorbed, is_header, header, width, kinds, lengths, schema_ok.
+    Columns: path, target, line_no, utf8_ok, fields (after stitching),
+    repaired (after all field repairs), stitched, absorbed, edge, is_header,
+    header, width, kinds, lengths, schema_ok.
     """
-    scanned = scan_tsv_lines(lines).withColumn("target", target_of(F.col("path")))
-    info = typed_headers(scanned, registry).drop("target")
-    with_raw = scanned.withColumn("raw", F.col("fields"))
-    stitched = stitch_broken_rows(with_raw, rules.stitch)
-    joined = stitched.join(broadcast_if_small(info), "path", "left")
+    headers = scan_tsv_lines(lines.where(F.col("line_no") == 1))
+    info = typed_headers(headers, registry).drop("target")
+    return repair_fields(scan_stitched(lines, rules).join(broadcast_if_small(info), "path", "left"), rules)
+
+
+def repair_fields(rows: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
+    """``rows`` (fields and header info) with is_header and the repaired fields."""
     target, width = F.col("target"), F.col("width")
-    staged = (joined
+    staged = (rows
               .withColumn("is_header", F.col("line_no") == 1)
               .withColumn("_r1", drop_stray_field(F.col("fields"), target, width, rules))
               .withColumn("_r2", patch_known_rows(F.col("_r1"), target, width, rules))
@@ -105,6 +116,18 @@ def classify_lines(prepared: DataFrame, strict: bool = False) -> DataFrame:
     return out.withColumn("reason", F.when(~F.col("is_header") & ~F.col("absorbed"), reason))
 
 
+def settle_edges(classified: DataFrame, rules: RepairRules = PRESET_RULES, strict: bool = False) -> DataFrame:
+    """Rejoin the records that were split between two splits of the input, and classify only their lines again.
+
+    ``classified`` must be stored: it is read once for the edges and once for all other lines.
+    """
+    if not rules.stitch:
+        return classified
+    edges = cut_lineage(stitch_edges(classified.where("edge"), rules.stitch))
+    settled = cut_lineage(classify_lines(repair_fields(edges, rules), strict))
+    return classified.where(~F.col("edge")).unionByName(settled)
+
+
 def classified_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESET_RULES,
                      strict: bool = False) -> DataFrame:
     """Classified lines, materialised once in the checkpoint folder.
@@ -114,7 +137,7 @@ def classified_lines(lines: DataFrame, registry=None, rules: RepairRules = PRESE
     lines are repaired once and the optimizer never copies the expressions
     into each consumer's filters.
     """
-    return cut_lineage(classify_lines(prepare_lines(lines, registry, rules), strict))
+    return settle_edges(cut_lineage(classify_lines(prepare_lines(lines, registry, rules), strict)), rules, strict)
 
 
 def data_lines(classified: DataFrame) -> DataFrame:
@@ -246,7 +269,7 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     staging = f"{out_dir}/_staging/classified"
     classify_lines(prepare_lines(lines, reg, rules), strict).write.mode("overwrite") \
         .option("partitionOverwriteMode", "static").partitionBy("target").parquet(staging)
-    classified = spark.read.parquet(staging)
+    classified = settle_edges(spark.read.parquet(staging), rules, strict)
 
     summary = load_summary(classified)
     failed = failed_files(classified)
@@ -333,9 +356,9 @@ def reject_rate_by_snapshot(classified: DataFrame) -> DataFrame:
 
 def stitched_lines(lines: DataFrame, rules: RepairRules = PRESET_RULES) -> DataFrame:
     """Every line with split records rejoined: heads carry their tails, tails disappear."""
-    scanned = scan_tsv_lines(lines).withColumn("target", target_of(F.col("path")))
-    out = stitch_broken_rows(scanned, rules.stitch)
-    return out.where(~F.col("absorbed")).select("path", "line_no", "fields")
+    scanned = cut_lineage(scan_stitched(lines, rules))
+    settled = stitch_edges(scanned.where("edge"), rules.stitch)
+    return scanned.where(~F.col("edge")).unionByName(settled).where(~F.col("absorbed")).select("path", "line_no", "fields")
 
 
 def _raw_with_headers(lines: DataFrame, registry=None) -> DataFrame:

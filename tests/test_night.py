@@ -4,7 +4,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators import contributors as C
-from ledgerline.operators.repair import stitch_broken_rows
 from ledgerline.plans import load, night
 from ledgerline.sources import schemas
 
@@ -81,14 +80,11 @@ def test_column_types_follow_the_naming(spark):
     assert got == cases
 
 
-def test_only_tables_with_split_records_are_shuffled(spark, tiny):
+def test_lines_are_read_once_and_not_shuffled(spark, tiny):
     lines = spark.read.parquet(f"{tiny}/night_lines.parquet")
-    scanned = load.scan_tsv_lines(lines).withColumn("target", load.target_of(F.col("path")))
-    plan = stitch_broken_rows(scanned)._jdf.queryExecution().optimizedPlan().toString()
-    union = plan.splitlines()
-    assert union[0].startswith("Union")
-    other = next(i for i, line in enumerate(union) if line.startswith("+- "))
-    assert not any("Join" in line for line in union[other:])
+    plan = load.scan_stitched(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1
+    assert "Exchange" not in plan and "Join" not in plan
 
 
 def test_published_contributions_match_sql(spark, odd, tiny):

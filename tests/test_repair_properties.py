@@ -1,11 +1,13 @@
 """Random rows through the Spark repairs must match the plain-Python repairs."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.operators.repair import (PRESET_RULES, drop_stray_field, naml_positions, realign_name_fields,
                                          trim_trailing_fields)
+from ledgerline.plans import load
 
 from . import brute_load
 
@@ -62,3 +64,30 @@ def test_stray_field_matches_python(spark, cases):
         if len(expected) == 13 and expected[7] == "" and brute_load.re.match(r"^[CLE]?[0-9]+$", expected[8]):
             expected.pop(7)
         assert r["r"] == expected
+
+
+@pytest.mark.parametrize("rows_at_once, parts", [(1, 1), (2, 1), (3, 5), (1_000, 3), (1_000, 40)])
+def test_records_are_rejoined_however_the_input_is_split(spark, rows_at_once, parts):
+    # Made-up records of 2 and 9 fields, some with a neighbour of another width, a gap or a broken character between them.
+    head, tail, other = b"7\tAMES\r", b"\t" * 8 + b"AMES \r", b"one"
+    texts = [b"H", head, tail, head, head, tail, tail, other, head, other, tail, head, None, tail, head, b"\xff" + tail, head]
+    path = "data/data_20230101/DATA/{}_CD.TSV"
+    rows = [(path.format(name), i, t) for name in ("NAMES", "RCPT") for i, t in enumerate(texts * 3, 1) if t is not None]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line binary")
+    split = lines.repartitionByRange(parts, "path", "line_no").sortWithinPartitions("path", "line_no")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+    try:
+        found = {(r.path, r.line_no): r.fields for r in load.stitched_lines(split).collect()}
+        shuffled = {(r.path, r.line_no): r.fields for r in load.stitched_lines(lines.repartition(parts + 1)).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    known, expected = {(p, n): t for p, n, t in rows}, {}
+    for (p, n), t in known.items():
+        paired = "NAMES" in p and n > 1
+        if paired and t == tail and known.get((p, n - 1)) == head:
+            continue
+        whole = paired and t == head and known.get((p, n + 1)) == tail
+        expected[p, n] = None if t[:1] == b"\xff" else (["7", "AMES"] + [""] * 7 + ["AMES "] if whole
+                                                        else t.strip(b"\r").decode().split("\t"))
+    assert found == shuffled == expected
