@@ -1,33 +1,110 @@
-"""Incremental load: change counts obey the law and the moved table equals a full load of the newest snapshot."""
+"""Incremental load: changes obey the law, tables equal a full load, and restarts and repeated files change nothing."""
 
+import datetime as dt
+import glob
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import tables as tb
+from ledgerline.functions.dates import snapshot_date
 from ledgerline.plans import incremental as I
 from ledgerline.plans import load as L
 from ledgerline.plans import refresh as R
 
+HEADER = "FILER_ID\tFILING_ID\tFORM_ID"
+
+
+def _lines(spark, files):
+    """Made-up export lines: {(day, table): data lines}."""
+    rows = [(f"data/data_202301{day:02}/DATA/{table}_CD.TSV", i, text.encode())
+            for (day, table), texts in files.items() for i, text in enumerate([HEADER, *texts], 1)]
+    return spark.createDataFrame(rows, "path string, line_no bigint, line binary")
+
+
+def _rows(spark, out, target="filer_filings", day=None):
+    at = day and dt.date(2023, 1, day)
+    return sorted((r["filer_id"], r["filing_id"]) for r in I.rows_at(spark, out, target, at).collect())
+
+
+def _report(df):
+    return {(r[0], r[1].day): tuple(r[2:]) for r in df.collect()}
+
+
+def _written(folder):
+    return {f for f in glob.glob(f"{folder}/**/*.parquet", recursive=True) if os.path.isfile(f)}
 
-def test_incremental_law_and_final_table(spark, sf001, scratch):
+
+def test_tables_equal_a_full_load_of_each_snapshot(spark, sf001, scratch):
     out = f"{scratch}/incremental"
     lines = tb.read_table(spark, sf001, "export_lines")
-    stats = I.incremental_export_load(lines, out, tb.read_table(spark, sf001, "file_imports"),
-                                      "2023-01-04 00:00:00").collect()
+    stats = I.incremental_export_load(lines, out, tb.read_table(spark, sf001, "file_imports")).collect()
     assert stats
     classified = L.classified_lines(lines)
     for s in stats:
-        older = classified.where((F.col("target") == s["target"]))
-        rows = I._snapshot_rows(older, s["target"], None)
-        prev = rows.where(F.col("_snapshot") < F.lit(s["snapshot"])).select(F.max("_snapshot")).first()[0]
-        older_total = rows.where(F.col("_snapshot") == F.lit(prev)).count()
-        assert older_total + s["rows_added"] - s["rows_removed"] == s["rows_total"]
-        stamp = s["snapshot"].strftime("%Y%m%d")
-        moved = spark.read.parquet(f"{out}/tables/{s['target']}/snapshot={stamp}")
-        full = rows.where(F.col("_snapshot") == F.lit(s["snapshot"])).drop("_snapshot")
+        rows = L.typed_rows(classified, s["target"])
+        at = snapshot_date(F.col("path"))
+        before = rows.where(at < F.lit(s["snapshot"])).select(F.max(at)).first()[0]
+        full = rows.where(at == F.lit(s["snapshot"])).drop("path", "line_no")
+        older = rows.where(at == F.lit(before)).count()
+        assert older + s["rows_added"] - s["rows_removed"] == s["rows_total"] == full.count()
+        moved = I.rows_at(spark, out, s["target"], s["snapshot"]).select(*full.columns)
         assert moved.exceptAll(full).count() == 0 and full.exceptAll(moved).count() == 0
-    again = I.incremental_export_load(lines, out, tb.read_table(spark, sf001, "file_imports"),
-                                      "2023-01-04 00:00:00").collect()
-    assert sorted(again) == sorted(stats)
+
+
+def test_daily_loads_write_only_what_changed(spark, scratch, monkeypatch):
+    out = f"{scratch}/daily"
+    first = [f"F{i}\t{i}\tF460" for i in range(40)] + ["F1\t1\tF460"]
+    assert _report(I.incremental_export_load(_lines(spark, {(1, "FILER_FILINGS"): first}), out)) == {}
+    second = {(2, "FILER_FILINGS"): [*first[1:], "F99\t99\tF460"]}
+    assert _report(I.incremental_export_load(_lines(spark, second), out)) == {("filer_filings", 2): (41, 1, 1)}
+    steps = {s.snapshot.day: s for s in I._read_steps(spark, f"{out}/tables").values()}
+    assert spark.read.parquet(f"{out}/tables/{steps[2].changes}").count() == 2 and steps[2].whole is None
+    assert ("F99", 99) in _rows(spark, out) and ("F0", 0) not in _rows(spark, out)
+    assert ("F0", 0) in _rows(spark, out, day=1) and _rows(spark, out).count(("F1", 1)) == 2
+
+    # The same file on the third day is not parsed, and the same load again writes nothing.
+    monkeypatch.setattr(I, "_parse", lambda *args: pytest.fail("an unchanged file was parsed"))
+    third = _lines(spark, {(3, "FILER_FILINGS"): second[2, "FILER_FILINGS"]})
+    assert _report(I.incremental_export_load(third, out)) == {("filer_filings", 3): (41, 0, 0)}
+    files = _written(out)
+    assert _report(I.incremental_export_load(third, out)) == {("filer_filings", 3): (41, 0, 0)}
+    assert _written(out) == files
+    log = tb.read_table(spark, f"{out}/tables", tb.LOAD_LOG).orderBy("pk").collect()
+    assert [(r["pk"], r["num_read"], r["error_count"]) for r in log] == [(1, 42, 0), (2, 42, 0), (3, 42, 0)]
+
+
+def test_a_stopped_load_resumes(spark, scratch, monkeypatch):
+    out = f"{scratch}/stopped"
+    lines = _lines(spark, {(1, "FILER_FILINGS"): ["A\t1\tF460"], (2, "FILER_FILINGS"): ["A\t1\tF460", "B\t2\tF460"]})
+    with monkeypatch.context() as stop:
+        stop.setattr(I, "publish", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            I.incremental_export_load(lines, out)
+    assert I._read_steps(spark, f"{out}/tables") == {}
+    assert _report(I.incremental_export_load(lines, out)) == {("filer_filings", 2): (2, 1, 0)}
+    assert _rows(spark, out) == [("A", 1), ("B", 2)]
+    assert tb.read_table(spark, f"{out}/tables", tb.LOAD_LOG).count() == 2
+
+
+def test_empty_broken_late_and_replaced_files(spark, scratch):
+    out = f"{scratch}/late"
+    day = {n: [f"{c}\t{i}\tF460" for i, c in enumerate("ABCDEFGH"[:n], 1)] for n in range(1, 9)}
+    files = {(1, "FILER_FILINGS"): [], (4, "FILER_FILINGS"): day[4], (4, "IMAGE_LINKS"): [], (5, "IMAGE_LINKS"): []}
+    lines = _lines(spark, files).unionByName(spark.createDataFrame(
+        [("data/data_20230104/DATA/RCPT_CD.TSV", 1, b"NO_SUCH_COLUMN")], "path string, line_no bigint, line binary"))
+    assert _report(I.incremental_export_load(lines, out)) == {("filer_filings", 4): (4, 4, 0), ("image_links", 5): (0, 0, 0)}
+    assert _rows(spark, out, day=1) == [] and len(_rows(spark, out)) == 4
+    failed = tb.read_table(spark, f"{out}/tables", tb.LOAD_LOG).where("num_read is null").collect()
+    assert [r["filename"] for r in failed] == ["data/data_20230104/DATA/RCPT_CD.TSV"]
+    # A snapshot between two loaded ones, then another version of the first.
+    assert _report(I.incremental_export_load(_lines(spark, {(3, "FILER_FILINGS"): day[6]}), out)) == {
+        ("filer_filings", 3): (6, 6, 0)}
+    I.incremental_export_load(_lines(spark, {(1, "FILER_FILINGS"): day[2]}), out)
+    assert [len(_rows(spark, out, day=n)) for n in (1, 2, 3, 4)] == [2, 2, 6, 4]
+    steps = I._in_order(I._read_steps(spark, f"{out}/tables").values(), "filer_filings")
+    assert [(s.rows_added, s.rows_removed) for s in steps] == [(2, 0), (4, 0), (0, 2)]
 
 
 def test_snapshot_refresh_reports_every_loaded_target(spark, odd, scratch):
