@@ -56,7 +56,7 @@ class RepairRules:
     stitch: tuple[StitchRule, ...] = ()
     stray_targets: tuple[str, ...] = ()
     stray_position: int = 7
-    stray_pattern: str = r"^[CLE]?[0-9]+$"
+    stray_pattern: str = r"^[CLE]?[0-9]+\z"
     patch_target: str | None = None
     patches: tuple[Patch, ...] = ()
     trims: tuple[TrimRule, ...] = ()
@@ -189,7 +189,7 @@ def _skip(position: int):
 def _trim_guard(fields: Column, rule: TrimRule) -> Column:
     guard = F.lit(True)
     for i in rule.digit_fields:
-        guard = guard & F.coalesce(F.get(fields, F.lit(i)).rlike(r"^[0-9]+$"), F.lit(False))
+        guard = guard & F.coalesce(F.get(fields, F.lit(i)).rlike(r"^[0-9]+\z"), F.lit(False))
     for i in rule.yes_no_fields:
         guard = guard & F.coalesce(F.get(fields, F.lit(i)).isin("Y", "N"), F.lit(False))
     return guard

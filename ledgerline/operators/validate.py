@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import MDY_PATTERN, mdy_to_iso
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Characters that count as white space around a value: ASCII, the separators, next line and no-break space.
 WHITE_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0"
-INT_SHAPE = r"^-?[0-9]*$"
-INT_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+INT_SHAPE = r"^-?[0-9]*\z"
+INT_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 
 
 def breaks_pattern(value: Column, kind: Column, length: Column, strict: bool = False,

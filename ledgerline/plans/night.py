@@ -18,17 +18,20 @@ from ..operators.contributors import latest_rows
 from ..operators.filings import REPORT_FROM, REPORT_TO, filing_report
 from ..session import cut_lineage, run_dir
 from ..sources.export import target_of
-from .load import classified_lines, load_export, typed_rows
+from .load import classified_lines, complete_registry, load_export, typed_rows
 
 NIGHT_LINES = "night_lines"
 
-# Columns that the filing report needs, for nights whose export lacks one of these tables.
+# Columns that the reports need, for nights whose export lacks one of these tables.
 REPORT_TABLES = {
     tb.FILING_INDEX: "filer_id string, filing_id int, period_id int, form_id string, filing_sequence int, "
                      "filing_date date, rpt_start date, rpt_end date",
-    tb.FILER_NAMES: "filer_id string, filer_type string, effect_dt date, naml string, namf string, namt string, "
-                    "nams string",
+    tb.FILER_NAMES: "filer_id string, filer_type string, status string, effect_dt date, naml string, namf string, "
+                    "namt string, nams string",
     tb.PERIODS: "period_id int, start_date date, period_desc string",
+    tb.EXPENSES: "filing_id int, amend_id int, amount decimal(12,2)",
+    tb.LOBBYING: "filing_id int, amend_id int, emplr_namt string, emplr_namf string, emplr_naml string, "
+                 "emplr_nams string, fees_amt decimal(12,2), reimb_amt decimal(12,2), advan_amt decimal(12,2)",
 }
 # Referring column: the table and column in which its values must occur.
 REFERENCES = {"filing_id": (tb.FILING_INDEX, "filing_id"), "filer_id": (tb.FILER_NAMES, "filer_id"),
@@ -48,13 +51,18 @@ def _load(lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return tb.read_tables(lines.sparkSession, folder, names)
 
 
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], REPORT_TABLES[table])
+
+
 def export_filing_report(lines: DataFrame, forms: DataFrame, out_dir: str, date_from=REPORT_FROM,
                          date_to=REPORT_TO) -> DataFrame:
     """Load the newest snapshot into ``out_dir`` and report its filings with the money of every money table."""
     loaded = _load(lines, out_dir)
-    filings, names, periods = (loaded[t] if t in loaded else lines.sparkSession.createDataFrame([], columns)
-                               for t, columns in REPORT_TABLES.items())
-    money = {t: loaded[t] for t in tb.MONEY_COLUMNS if t in loaded}
+    spark = lines.sparkSession
+    filings, names, periods = (loaded[t] if t in loaded else _no_rows(spark, t)
+                               for t in (tb.FILING_INDEX, tb.FILER_NAMES, tb.PERIODS))
+    money = {t: loaded[t] for t in tb.MONEY_COLUMNS if t in loaded} or {tb.EXPENSES: _no_rows(spark, tb.EXPENSES)}
     return filing_report(filings.withColumn("filing_id", F.col("filing_id").cast("bigint")), names, periods, forms,
                          money, date_from, date_to)
 
@@ -133,8 +141,15 @@ def export_link_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_references(_load(tb.read_table(spark, data_dir, NIGHT_LINES), run_dir(spark, "night")))
 
 
+def export_lobbying_spending(lines: DataFrame) -> DataFrame:
+    """``lobbying_spending`` of the newest snapshot; only the files of payments and of the filing index are typed."""
+    needed = newest_snapshot(lines).where(target_of(F.col("path")).isin(tb.LOBBYING, tb.FILING_INDEX))
+    classified = classified_lines(needed)
+    registry = complete_registry(classified)
+    payments = typed_rows(classified, tb.LOBBYING, registry) if tb.LOBBYING in registry \
+        else _no_rows(lines.sparkSession, tb.LOBBYING)
+    return lobbying_spending(payments, typed_rows(classified, tb.FILING_INDEX, registry))
+
+
 def lobbying_spending_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the files of payments and of the filing index are repaired and typed."""
-    lines = newest_snapshot(tb.read_table(spark, data_dir, NIGHT_LINES))
-    classified = classified_lines(lines.where(target_of(F.col("path")).isin("lpay", tb.FILING_INDEX)))
-    return lobbying_spending(typed_rows(classified, "lpay"), typed_rows(classified, tb.FILING_INDEX))
+    return export_lobbying_spending(tb.read_table(spark, data_dir, NIGHT_LINES))

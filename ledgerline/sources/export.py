@@ -31,7 +31,7 @@ def split_line(line: Column) -> tuple[Column, Column]:
     """
     text = line.cast("string")
     ok = F.is_valid_utf8(text)
-    fields = F.split(F.regexp_replace(text, r"^\r+|\r+$", ""), "\t", -1)
+    fields = F.split(F.regexp_replace(text, r"^\r+|\r+\z", ""), "\t", -1)
     return ok, F.when(ok, fields)
 
 

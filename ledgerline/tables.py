@@ -16,6 +16,8 @@ FILER_NAMES = "filername"
 PERIODS = "filing_period"
 FORM_NAMES = "form_names"
 MEMOS = "text_memo"
+EXPENSES = "expn"
+LOBBYING = "lpay"
 
 # Schedule tables of the loaded data whose rows belong to a filing and carry money.
 SCHEDULES = ("rcpt", "expn", "debt")

@@ -71,6 +71,15 @@ def test_lobbying_spending_sums_latest_amendments(spark):
                    ("AMES", None, 1, 0, Decimal("4.00"), zero, zero, Decimal("4.00"))]
 
 
+def test_reports_of_a_night_without_their_tables(spark, scratch):
+    night_lines = _night(spark)
+    forms = spark.createDataFrame([], "form_type string, form_name string")
+    only_index = night_lines.where(F.col("path").contains("FILER_FILINGS"))
+    rows = night.export_filing_report(only_index, forms, f"{scratch}/night-bare").collect()
+    assert [(r["filer_id"], r["name"], r["amounts"], r["total"]) for r in rows] == [("F1", "", {}, Decimal("0.00"))]
+    assert night.export_lobbying_spending(night_lines).collect() == []
+
+
 def test_column_types_follow_the_naming(spark):
     cases = {("expn", "amount"): "decimal", ("lexp", "bene_amt"): "decimal", ("expn", "payee_namt"): "varchar",
              ("loan", "loan_date1"): "date", ("smry", "line_item"): "varchar", ("expn", "line_item"): "int",

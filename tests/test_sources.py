@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.sources.export import read_export_files
+from ledgerline.operators import imports, repair
+from ledgerline.sources.export import read_export_files, scan_tsv_lines
 
 
 def _write_files(root):
@@ -55,3 +57,21 @@ def test_loading_from_disk_equals_loading_the_lines(spark, scratch):
     assert sorted(from_disk.collect()) == sorted(from_lines.select(*from_disk.columns).collect())
     names = [r for r in from_disk.collect() if r["target"] == "names"][0]
     assert names["num_rejected"] == 1 and names["num_loaded"] == 399
+
+
+def test_only_line_ends_are_cut_and_checked(spark):
+    # Made-up bytes: a CR before another line terminator belongs to the text.
+    lines = spark.createDataFrame([("a", 1, "\ra\tb\r\u0085".encode()), ("a", 2, b"\r\ra\tb\r\r")],
+                                  "path string, line_no bigint, line binary")
+    got = {r["line_no"]: r["fields"] for r in scan_tsv_lines(lines).collect()}
+    assert got == {1: ["a", "b\r\u0085"], 2: ["a", "b"]}
+    row = [str(i) for i in range(7)] + ["", "123\r"] + ["x"] * 3
+    fields = spark.createDataFrame([(row,)], "fields array<string>")
+    fixed = fields.select(repair.drop_stray_field(F.col("fields"), F.lit("cvr2_registration"), F.lit(11)))
+    assert fixed.first()[0] == row
+
+
+def test_unread_share_is_truncated_not_rounded(spark):
+    df = spark.createDataFrame([(10_000_000, 1), (100, 71), (3, 4), (0, 0), (5, None)], "lines bigint, read bigint")
+    got = [r[0] for r in df.select(imports.unread_share(F.col("lines"), F.col("read"))).collect()]
+    assert got == [0.999, 0.29, -0.333, 0.0, None]
