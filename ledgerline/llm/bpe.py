@@ -32,6 +32,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Frequent words that go into the lexicon at most; every other word is merged when it occurs.
 LEXICON_WORDS = 150_000
 
+# A text without spaces is one word; the driver holds the lexicon, so such words stay out of it.
+LONGEST_WORD = 64
+
 # Texts whose distinct words are looked up together.
 TEXTS_AT_ONCE = 1_000
 
@@ -176,13 +179,16 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, bpe: WordBpe, limit: int) -> list[str]:
-    """The most frequent words over all documents, down to a count at which no more than ``limit`` are left."""
+    """The most frequent words over all documents, down to a count at which no more than ``limit`` are left.
+
+    Words of more than LONGEST_WORD characters are left to the encoder, which merges any word that the lexicon lacks.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = Counter()
             for text in batch["text"]:
-                words.update(bpe.split(text))
+                words.update(w for w in bpe.split(text) if len(w) <= LONGEST_WORD)
             yield pd.DataFrame({"word": pd.Series(list(words), dtype=object),
                                 "n": pd.Series(list(words.values()), dtype="int64")})
 

@@ -44,12 +44,20 @@ IMPLIED_ENDS = {
 ENDS_PARAGRAPH = BLOCKS - {"body", "html", "tr", "caption", "option", "optgroup", "legend"}
 PARAGRAPH_BOUNDS = CELLS | {"table", "caption", "button"}
 
-# Wider cells run over their column instead of widening it, so padding stays in proportion to the page.
-WIDEST_COLUMN = 40
+# A row with a longer cell gives its cells one below the other, as one with a cell of several lines does.
+LONGEST_CELL = 200
+# Tables with more padding than this for each character only occur in pages made to exhaust their reader.
+MOST_PADDING = 100
+# Limits that HTML itself sets.
 MOST_COLUMNS_SPANNED = 1000
-DEEPEST_INDENT = 12
+MOST_ROWS_SPANNED = 65534
+# Items nested deeper keep their markers but move no further to the right.
+DEEPEST_INDENT = 100
 
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
+_DIGITS = re.compile(r"[ \t\n\r\f]*\+?0*([1-9][0-9]*)")
+# Character references with more digits than any character has.
+_LONG_REFERENCES = re.compile(r"&#(?=[0-9]{21})0*([0-9]{1,20})[0-9]*")
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 
 
@@ -85,10 +93,11 @@ class Layout:
             if self.blank_before and self.lines:
                 self.lines.append("")
             self.blank_before = False
-            indent = "".join(self.indents[:DEEPEST_INDENT])
             if self.marker:
-                indent, self.marker = indent[:-len(self.marker)] + self.marker, ""
-            self.line.append(indent)
+                self.line += [*self.indents[:-1][:DEEPEST_INDENT], self.marker]
+                self.marker = ""
+            else:
+                self.line += self.indents[:DEEPEST_INDENT]
         self.line.append(text)
 
     def end_line(self, keep_empty: bool = False) -> None:
@@ -127,20 +136,23 @@ class Table:
         self.column += columns
 
     def lines(self) -> Iterator[str]:
-        """Aligned rows; a row with a cell of several lines gives its cells one below the other."""
+        """Aligned rows; a row with a cell of several lines or a long one gives its cells one below the other."""
         widths = Counter()
-        for row in self.rows:
-            for column, text in row:
-                if "\n" not in text and len(text) <= WIDEST_COLUMN:
-                    widths[column] = max(widths[column], len(text))
+        stacked = [any("\n" in text or len(text) > LONGEST_CELL for _, text in row) for row in self.rows]
+        for row, apart in zip(self.rows, stacked):
+            for column, text in () if apart else row:
+                widths[column] = max(widths[column], len(text))
         columns = sorted(c for c in widths if widths[c])
         place, starts = 0, {}
         for column in columns:
             starts[column] = place
             place += widths[column] + 2
-        for row in self.rows:
+        ends = sum(starts.get(row[-1][0], 0) for row in self.rows if row)
+        if ends > MOST_PADDING * sum(len(text) + 1 for row in self.rows for _, text in row):
+            starts = {}
+        for row, apart in zip(self.rows, stacked):
             cells = [(c, t) for c, t in row if t]
-            if any("\n" in text for _, text in cells):
+            if apart:
                 yield from (line for _, text in cells for line in text.split("\n"))
                 continue
             parts, length = [], 0
@@ -152,8 +164,10 @@ class Table:
                 yield "".join(parts)
 
 
-def _span(value: str | None) -> int:
-    return min(int(value), MOST_COLUMNS_SPANNED) if value and value.isdecimal() and value.isascii() and int(value[:9]) else 1
+def _span(value: str | None, most: int) -> int:
+    """A span as browsers read it: the digits in front, however many, within HTML's limit."""
+    digits = _DIGITS.match(value or "")
+    return min(int(digits[1][:9]), most) if digits else 1
 
 
 @dataclass
@@ -232,7 +246,8 @@ class PageReader(HTMLParser):
             if not table.rows:
                 table.start_row()
             element.table = table
-            element.span = _span(values.get("colspan")), _span(values.get("rowspan"))
+            element.span = (_span(values.get("colspan"), MOST_COLUMNS_SPANNED),
+                            _span(values.get("rowspan"), MOST_ROWS_SPANNED))
             self.layouts.append(Layout())
         elif tag == "tr" and self.tables:
             self.tables[-1].table.start_row()
@@ -251,7 +266,7 @@ class PageReader(HTMLParser):
                 marker = f"{self.lists[-1].items}. "
             element.indented = True
             layout.indents.append(" " * len(marker))
-            layout.marker = marker if len(layout.indents) <= DEEPEST_INDENT else ""
+            layout.marker = marker
 
     def _pop(self) -> None:
         element = self.path.pop()
@@ -301,6 +316,10 @@ class PageReader(HTMLParser):
         else:
             self.layouts[-1].write(data, as_is=bool(self.open["pre"] or self.open["textarea"]))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as <![if ...]> are comments up to the next >, whatever they hold."""
+        return self.parse_bogus_comment(i, report)
+
     def finish(self) -> tuple[str, str]:
         self.close()
         while self.path:
@@ -311,7 +330,7 @@ class PageReader(HTMLParser):
 def page_text(html) -> tuple[str, str]:
     """Title and visible text of a page; both empty for an empty or missing one."""
     reader = PageReader()
-    reader.feed(html if isinstance(html, str) else "")
+    reader.feed(_LONG_REFERENCES.sub(r"&#\1", html) if isinstance(html, str) else "")
     return reader.finish()
 
 

@@ -172,3 +172,40 @@ def test_page_text_lays_out_blocks_lists_and_tables(spark):
     assert page_text("<table><tr><td>" * 500 + "x")[1] == "x"
     pages = spark.createDataFrame([(1, None, html, 5), (1, "u", None, 6)], "page_id long, url string, html string, text int")
     assert sorted(r.n_chars for r in extract_text(pages).collect()) == [0, len(expected)]
+
+
+@pytest.mark.parametrize("html, expected", [
+    ("a<![foo bar]]>b", "ab"), ("a<![if !IE]>b<![endif]>c", "abc"), ("a<![CDATA[x]]>b<![", "ab<!["),
+    ("<table><tr><td colspan=" + "9" * 5000 + ">a<td>b</table>", "a  b"), ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A\ufffd"),
+])
+def test_odd_markup_never_ends_a_job(html, expected):
+    # Made-up markup that breaks the rules of HTML.
+    assert page_text(html)[1] == expected
+
+
+def test_any_markup_is_read():
+    rng = np.random.default_rng(5)
+    parts = ["<", ">", "</", "<!", "<![", "]]>", "<!--", "-->", "&#", "&#x", ";", "9" * 30, "a", " ", "=", '"', "<?", "table", "<td rowspan=9",
+             "<tr>", "<ul><li>", "</ul>", "<svg>", "<title>", "</title", "<script>", "</script>", "<textarea>", "<pre>", "\0"]
+    for _ in range(3000):
+        page_text("".join(rng.choice(parts, rng.integers(1, 25))))
+
+
+def test_wide_cells_deep_lists_and_tall_cells():
+    wide = "w" * 90
+    html = f"<table><tr><td>{wide}<td>1<tr><td>b<td>2<tr><td>{'long ' * 60}<td>3</table>"
+    assert page_text(html)[1].split("\n") == [f"{wide}  1", "b" + " " * 91 + "2", ("long " * 60).strip(), "3"]
+    deep = page_text("".join(f"<ul><li>{i}" for i in range(150)))[1].split("\n")
+    assert deep[:101] == ["  " * i + f"- {i}" for i in range(101)] and deep[149] == "  " * 100 + "- 149"
+    tall = page_text("<table><tr><td rowspan=1500>a<td>b" + "<tr><td>c" * 1499 + "<tr><td>d</table>")[1].split("\n")
+    assert tall[0] == "a  b" and set(tall[1:1500]) == {"   c"} and tall[1500] == "d"
+    trick = "<table><tr>" + f"<td>{'x' * 150}" * 900 + "<tr><td colspan=899><td>y" * 3000 + "</table>"
+    assert len(page_text(trick)[1]) < 100 * len(trick)
+
+
+def test_long_words_stay_out_of_the_lexicon(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        own = bpe.WordBpe(json.load(file))
+    docs = spark.createDataFrame([(1, "short " + "x" * 65, None, None), (2, "y" * 64, None, None)], DOCS)
+    assert sorted(w.removesuffix("</w>") for w in bpe.frequent_words(docs, own, 100)) == ["short", "y" * 64]
