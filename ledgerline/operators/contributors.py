@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ..session import run_dir
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Heavy-hitter share, and the error the report may make (this exact count makes none).
+# Heavy-hitter share, and the error the report may make, both as shares of all counted rows.
 TOP_SHARE = 0.001
 TOP_ERROR = 0.0002
 
@@ -90,17 +92,26 @@ def approx_amount_quantiles(rcpt: DataFrame, accuracy: int = QUANTILE_ACCURACY)
                       F.col("_q")[2].alias("q99"))
 
 
-def approx_top_contributors(rcpt: DataFrame, share: float = TOP_SHARE) -> DataFrame:
-    """Contributors on at least ``share`` of all counted receipt rows.
+def approx_top_contributors(rcpt: DataFrame, share: float = TOP_SHARE, error: float = TOP_ERROR) -> DataFrame:
+    """Contributors on at least ``share`` of all counted receipt rows, and none below ``share - error``.
 
-    One aggregation pass with map-side combining counts each contributor
-    exactly (error 0, inside any allowed error), and the total is a scalar
-    subquery, so no list of contributors reaches the driver.
+    Each task sums its rows up in a frequent-items sketch of fixed size, and
+    only the sketches are shuffled and merged.  A sketch never counts too few
+    rows, and too many by at most 3.5 / size of all rows; taking the allowed
+    error off gives ``rows_est``, which is never above the true number and at
+    most ``error`` of all rows below it.  ``error`` must be under half of ``share``.
     """
+    if not 0 < 2 * error < share:
+        raise ValueError(f"an error of {error} is too large for a share of {share}")
+    most = math.ceil(1 / (share - error))
+    # The sketch fills three quarters of its size.
+    tracked = max(most, math.ceil(0.75 * 3.5 / error))
     rows = rcpt.where(has_contributor()).select(contributor_key().alias("ctrib_key"))
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("ctrib_key").agg(F.count(F.lit(1)).alias("rows_est"))
-    return counts.where(F.col("rows_est") >= F.lit(share) * total)
+    summary = rows.agg(F.call_function("approx_top_k", F.col("ctrib_key"), F.lit(most), F.lit(tracked)).alias("top"),
+                       F.count(F.lit(1)).alias("total"))
+    return summary.select("total", F.inline("top").alias("ctrib_key", "counted")) \
+        .where(F.col("counted") >= F.col("total") * F.lit(share)) \
+        .select("ctrib_key", (F.col("counted") - F.floor(F.col("total") * F.lit(error))).alias("rows_est"))
 
 
 def committee_edges(filings: DataFrame, schedules: dict[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 import collections
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ledgerline.operators import contributors as C
 
@@ -56,6 +57,23 @@ def test_approx_quantiles_rank_condition(spark, odd):
             assert v in vals and lo <= (q + 0.01) * n and hi >= (q - 0.01) * n
 
 
+def test_top_contributors_among_more_names_than_counters(spark):
+    # Made-up receipts: 400,000 givers of one row each, and a few on many rows or just below the share.
+    often = {"BIG": 100_000, "JUST": 701, "BELOW": 300}
+    once = spark.range(0, 400_000, 1, 16).select(F.concat(F.lit("N"), "id").alias("ctrib_naml"))
+    many = spark.createDataFrame(list(often.items()), "ctrib_naml string, n int") \
+        .select("ctrib_naml", F.explode(F.sequence(F.lit(1), "n"))).select("ctrib_naml").repartition(8)
+    rows = once.unionByName(many).withColumns({"ctrib_namf": F.lit(None).cast("string"),
+                                               "ctrib_zip4": F.lit("95814-1234")})
+    found = {r["ctrib_key"]: r["rows_est"] for r in C.approx_top_contributors(rows).collect()}
+    assert set(found) == {"BIG||95814", "JUST||95814"}
+    total = 400_000 + sum(often.values())
+    for key, rows_est in found.items():
+        true = often[key.split("|")[0]]
+        assert true - C.TOP_ERROR * total <= rows_est <= true
+    assert C.approx_top_contributors(rows.limit(0)).count() == 0
+
+
 def test_top_contributors_bounds(spark, sf001):
     counts = collections.Counter(_key(r) for r in _rcpt(sf001)
                                  if r["ctrib_naml"] is not None and r["ctrib_naml"].strip(" "))
