@@ -238,7 +238,7 @@ def default_load_time(lines: DataFrame) -> Column:
     return newest.cast("timestamp_ntz")
 
 
-def _continued_log(spark: SparkSession, load_log: DataFrame | None, written: str, load_time: Column) -> DataFrame:
+def continued_log(spark: SparkSession, load_log: DataFrame | None, written: str, load_time: Column) -> DataFrame:
     """The highest key in use, as a one-row log: of the given log and of earlier loads into the same folder.
 
     Rows of this very load time are about to be replaced, so repeating the
@@ -291,17 +291,17 @@ def load_export(lines: DataFrame, out_dir: str, load_log: DataFrame | None = Non
     writes.append((reject_report(classified.where(exported)).write, tb.table_path(release, tb.REJECTS)))
 
     when = F.lit(load_time) if load_time is not None else default_load_time(lines)
-    log = _continued_log(spark, load_log, f"{out_dir}/file_imports", when)
+    log = continued_log(spark, load_log, f"{out_dir}/file_imports", when)
     audit = import_audit(summary, failed, log, when)
     writes.append((audit.withColumn("load_run", F.date_format("import_dt", "yyyyMMddHHmmss")).write
                    .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_run"),
                    f"{out_dir}/file_imports"))
-    _write_all(writes)
+    write_all(writes)
     publish(spark, data_dir, release, names)
     return summary.where(exported).select("path", "target", "num_read", "num_loaded", "num_rejected", "num_absorbed")
 
 
-def _write_all(writes, threads: int = 8) -> None:
+def write_all(writes, threads: int = 8) -> None:
     """Run independent writes as concurrent Spark jobs; every write finishes before an error is raised.
 
     The typed tables, rejects and audit rows read the same staged lines and

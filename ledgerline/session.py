@@ -99,5 +99,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 __all__ = ["build_session", "shared_dir", "run_dir", "ensure_checkpoint_dir", "cut_lineage",
-           "broadcast_if_small", "path_exists", "OUTPUT_DIR_CONF"]
+           "broadcast_if_small", "path_exists", "folder_names", "OUTPUT_DIR_CONF"]

@@ -31,7 +31,7 @@ def test_stopped_load_leaves_old_tables(spark, scratch, monkeypatch, point):
     out = f"{scratch}/releases/{point.replace(' ', '-')}"
     load.load_export(export(spark, "20230101", ["old", "older"]), out)
     assert loaded(spark, out) == ({"old", "older"}, {"20230101"})
-    write_all, done = load._write_all, ["before any write", "after one write", "after two writes"]
+    write_all, done = load.write_all, ["before any write", "after one write", "after two writes"]
 
     def stopped(writes):
         write_all(writes[:done.index(point)])
@@ -42,7 +42,7 @@ def test_stopped_load_leaves_old_tables(spark, scratch, monkeypatch, point):
 
     with monkeypatch.context() as patch:
         if point in done:
-            patch.setattr(load, "_write_all", stopped)
+            patch.setattr(load, "write_all", stopped)
         else:
             patch.setattr(load, "publish", no_switch)
         with pytest.raises(Stopped):
