@@ -61,6 +61,8 @@ def test_transpose_records_small_set(spark, odd):
     out = D.transpose_records(rows).orderBy("column_pos").collect()
     assert [r["column_name"] for r in out] == rows.columns
     assert all(len(r["vals"]) == n for r in out)
+    assert D.transpose_records_job(spark, odd, [fid]).orderBy("column_pos").collect() == out
+    assert D.transpose_records_job(spark, odd, []).count() == 0
 
 
 def test_file_manifest_matches_python_hash(spark, odd, scratch):
