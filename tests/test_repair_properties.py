@@ -5,8 +5,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators.repair import (PRESET_RULES, drop_stray_field, naml_positions, realign_name_fields,
-                                         trim_trailing_fields)
+from ledgerline.operators.repair import (PRESET_RULES, drop_stray_field, naml_positions, patch_known_rows,
+                                         realign_name_fields, trim_trailing_fields)
 from ledgerline.plans import load
 
 from . import brute_load
@@ -91,3 +91,14 @@ def test_records_are_rejoined_however_the_input_is_split(spark, rows_at_once, pa
         expected[p, n] = None if t[:1] == b"\xff" else (["7", "AMES"] + [""] * 7 + ["AMES "] if whole
                                                         else t.strip(b"\r").decode().split("\t"))
     assert found == shuffled == expected
+
+
+def test_known_rows_lose_their_surplus_field(spark):
+    # Made-up rows: a known one that is one field too wide, a known one of the right width, and an unknown one.
+    patch, width = PRESET_RULES.patches[0], 50
+    wide = [patch.filing_id, patch.amend_id, *map(str, range(2, width + 1))]
+    rows = [wide, wide[:-1], ["1", *wide[1:]]]
+    fixed = _frame(spark, list(enumerate(rows)), "i int, fields array<string>").select(
+        "i", patch_known_rows(F.col("fields"), F.lit(PRESET_RULES.patch_target), F.lit(width)))
+    assert dict(map(tuple, fixed.collect())) == {
+        0: wide[:patch.position] + wide[patch.position + 1:], 1: wide[:-1], 2: ["1", *wide[1:]]}
