@@ -24,6 +24,10 @@ GRID_DIMENSIONS = 4
 BLOCK_VECTORS = 4_096
 LEAF_VECTORS = 512
 
+# Blocks that a task holds while others pass by, and parts that even few blocks are dealt over.
+HELD_BLOCKS = 16
+PARTS = 12
+
 
 def unit_vectors(vectors) -> np.ndarray:
     """Rows of length one in double precision, scaled first so that no square overflows."""
@@ -118,7 +122,7 @@ class IntervalJoin:
 
 
 def _blocks(vectors: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame:
-    """Vectors in grid order, packed into blocks with the range of their first cells."""
+    """Vectors in grid order, packed into blocks with the range of their cells in each grid dimension."""
     width = float(np.sqrt(2 - 2 * cosine))
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,8 +143,8 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame:
             yield packed(held, part, number)
 
     def packed(rows: pd.DataFrame, part: int, number: int) -> pd.DataFrame:
-        first = [int(c[0]) for c in rows["cell"]]
-        return pd.DataFrame({"block": [part << 32 | number], "low": [min(first)], "high": [max(first)],
+        grid = np.vstack(rows["cell"])
+        return pd.DataFrame({"block": [part << 32 | number], "low": [grid.min(axis=0)], "high": [grid.max(axis=0)],
                              "nodes": [rows["node"].to_numpy(np.int64).tobytes()],
                              "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
                              "vectors": [b"".join(rows["row"])]})
@@ -148,29 +152,45 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame:
     parts = int(vectors.count() // BLOCK_VECTORS) + 1
     placed = vectors.mapInPandas(cells, "node long, copies long, cell array<long>, row binary")
     return placed.repartitionByRange(parts, "cell", "node").sortWithinPartitions("cell", "node").mapInPandas(
-        pack, "block long, low long, high long, nodes binary, copies binary, vectors binary")
+        pack, "block long, low array<long>, high array<long>, nodes binary, copies binary, vectors binary")
 
 
 def _links(vectors: DataFrame, dimensions: int, cosine: float) -> DataFrame:
     """(node, links, root) of vectors of one length: link counts and connections, a few rows per vector."""
     blocks = cut_lineage(_blocks(vectors, principal_axes(vectors, dimensions), cosine))
-    near = blocks.select("block", F.explode(F.sequence(F.col("low") - 1, F.col("high") + 1)).alias("cell"))
-    reach = blocks.select(F.col("block").alias("other"), F.explode(F.sequence("low", "high")).alias("cell"))
-    pairs = near.join(reach, "cell").select(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")) \
-        .distinct()
-    sent = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")).join(blocks, "block")
+    count = blocks.count()
+    blocks = blocks.coalesce(max(PARTS, count // HELD_BLOCKS))
+
+    def below(low, high):
+        return F.forall(F.zip_with(low, high, lambda x, y: x <= y + 1), lambda near: near)
+
+    # Each task reads the blocks of two parts where they are stored, so none is copied to disk for its pairs.
+    pairs = blocks.alias("a").join(
+        blocks.alias("b").hint("shuffle_replicate_nl"),
+        (F.col("a.block") <= F.col("b.block")) & below("a.low", "b.high") & below("b.low", "a.high")).select(
+        (F.col("a.block") == F.col("b.block")).alias("same"), *[F.col(f"{side}.{c}").alias(f"{c}_{side}")
+                                                               for c in ("nodes", "copies", "vectors") for side in "ab"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                yield linked(pair)
+
+    def linked(pair) -> pd.DataFrame:
+        sides = "a" if pair.same else "ab"
+
+        def joined(name, dtype):
+            return np.frombuffer(b"".join(getattr(pair, f"{name}_{side}") for side in sides), dtype)
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(v).reshape(-1, dimensions) for v in rows["vectors"]]
-        nodes = np.frombuffer(b"".join(rows["nodes"]), np.int64)
-        search = IntervalJoin(np.vstack(parts), np.frombuffer(b"".join(rows["copies"]), np.int64), cosine)
-        first = slice(0, len(parts[0]))
-        search.join(first, slice(first.stop, len(nodes)) if len(parts) > 1 else first)
-        linked = np.flatnonzero(search.links)
-        roots = [search.find(i) for i in linked.tolist()]
-        return pd.DataFrame({"node": nodes[linked], "links": search.links[linked], "root": nodes[roots]})
+        nodes = joined("nodes", np.int64)
+        search = IntervalJoin(joined("vectors", np.float64).reshape(-1, dimensions), joined("copies", np.int64), cosine)
+        first = slice(0, len(pair.nodes_a) // nodes.itemsize)
+        search.join(first, first if pair.same else slice(first.stop, len(nodes)))
+        found = np.flatnonzero(search.links)
+        roots = [search.find(i) for i in found.tolist()]
+        return pd.DataFrame({"node": nodes[found], "links": search.links[found], "root": nodes[roots]})
 
-    return sent.groupBy("a", "b").applyInPandas(compare, "node long, links long, root long")
+    return pairs.mapInPandas(compare, "node long, links long, root long")
 
 
 def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -184,9 +204,10 @@ def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     repeat a vec_id count as separate vectors.
 
     Equal vectors are joined once and counted with their copies.  Blocks
-    whose first cells are neighbours meet in one task each, so no pair of
-    vectors is ever written out: a task returns link counts and at most one
-    connection per vector.
+    whose cells are neighbours meet in a task that reads both from where they
+    are stored, so neither blocks nor pairs of vectors are written out for
+    the join: a task returns link counts and at most one connection per
+    vector and block.
     """
     usable = F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0) \
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))

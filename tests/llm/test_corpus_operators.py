@@ -151,3 +151,11 @@ def test_count_filter_never_underestimates():
     known = language_model.CountFilter(segment, 500_032, 1)
     typical = language_model.typical_count(language_model.levels(counts))
     assert (known.counts(grams) >= typical).all() and (known.counts(grams) == typical).mean() > 0.95
+
+
+def test_vector_blocks_are_not_copied_for_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 8)
+    rows = np.random.default_rng(3).normal(size=(40, 4)).tolist()
+    vectors = spark.createDataFrame([(i, 1, v) for i, v in enumerate(rows)], "node long, copies long, embedding array<double>")
+    plan = embeddings._links(vectors, 4, 0.95)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
