@@ -106,3 +106,16 @@ def test_records_are_numbered_in_table_column_order(spark, odd):
     rows.sort(key=lambda r: [(v is None, v if v is not None else 0) for v in r.values()])
     assert [[records[i + 1][k + 1] for k in range(len(r))] for i, r in enumerate(rows)] == \
         [[_text(v) for v in r.values()] for r in rows]
+
+
+def test_many_ids_are_not_gathered_in_the_driver(spark, sf001, monkeypatch):
+    filings = tb.read_table(spark, sf001, tb.FILING_INDEX)
+    some = filings.limit(50)
+
+    def plan():
+        found = D.lookup_rows({"filer_filings": filings}, "filing_id", some)
+        return found._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan()
+    monkeypatch.setattr(D, "FEW_IDS", 1)
+    assert "BroadcastHashJoin" not in plan() and "SortMergeJoin" in plan()
