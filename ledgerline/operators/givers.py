@@ -44,54 +44,48 @@ def spellings(rows: DataFrame, naml: str, namf: str, zip4: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows")).select("spelling", "name.*", "rows")
 
 
-def _with_bearers(people: DataFrame) -> DataFrame:
-    """``people`` with how many others bear each of their two names: distinct other names and ZIP codes beside it."""
-    parts = people.select("zip", F.inline(F.array(F.struct(F.col("a").alias("part"), F.col("b").alias("other")),
-                                                  F.struct(F.col("b").alias("part"), F.col("a").alias("other")))))
-    bearers = parts.distinct().groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    return people.join(bearers.select(F.col("part").alias("a"), F.col("n").alias("a_bearers")), "a") \
-        .join(bearers.select(F.col("part").alias("b"), F.col("n").alias("b_bearers")), "b")
+def _roles(people: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with each of the two names as ``part`` and the other as ``same``; one row if they are equal."""
+    return people.select(*columns, F.inline(F.array_distinct(F.array(
+        F.struct(F.col("a").alias("same"), F.col("b").alias("part")),
+        F.struct(F.col("b").alias("same"), F.col("a").alias("part"))))))
 
 
-def _names_to_meet(people: DataFrame, area: Column) -> DataFrame:
-    """One row per person and key.  People of one area whose names differ by one slip have a key in common.
+def _digits(name: str) -> Column:
+    return F.regexp_replace(name, r"\P{N}", "")
 
-    A key holds one of the names whole and the other with one letter deleted,
-    or none.  Few names give the same key, as they differ by a letter at most.
-    """
-    roles = F.array(F.struct(F.col("a").alias("same"), F.col("b").alias("part"), F.col("b_bearers").alias("bearers")),
-                    F.struct(F.col("b").alias("same"), F.col("a").alias("part"), F.col("a_bearers").alias("bearers")))
-    keys = F.transform(F.sequence(F.lit(0), F.char_length("part")), lambda i: F.xxhash64("area", "same", F.concat(
-        F.substring("part", F.lit(1), i - 1), F.substring("part", i + 1, F.char_length("part")))))
-    return people.select("person", area.alias("area"), F.inline(roles)) \
-        .select("person", "same", "part", "bearers", F.explode(F.array_distinct(keys)).alias("key"))
 
+def _slips(people: DataFrame) -> DataFrame:
+    """(part, other): names that are ``other`` with one letter more, less, changed or out of place.
 
-def _one_slip(part: Column, other: Column, bearers: Column, other_bearers: Column) -> Column:
-    """Whether a name is the other one, or the other with one letter more, less, changed or out of place.
-
-    Names with different digits are different, and so are two names that both are in common use.
+    ``part`` is the rarer of the two.  Names with different digits are
+    different, and so are two names that both are in common use: borne by
+    many others, that is distinct other names and ZIP codes beside them.
+    Only distinct names are compared.  Those that differ by one slip have a
+    key in common, the name whole or with one letter deleted.
     """
-    def digits(name):
-        return F.regexp_replace(name, r"\P{N}", "")
+    names = _roles(people).groupBy("part").agg(F.count(F.lit(1)).alias("bearers")) \
+        .where(F.char_length("part") >= MIN_LETTERS)
+    keys = F.transform(F.sequence(F.lit(0), F.char_length("part")), lambda i: F.xxhash64(_digits("part"), F.concat(
+        F.substring("part", F.lit(1), i - 1), F.substring("part", i + 1, F.char_length("part")))))
+    keyed = names.select("part", "bearers", F.explode(F.array_distinct(keys)).alias("key"))
 
     def letters(name):
         return F.array_sort(F.split(name, ""))
 
+    part, other, fewer, more = F.col("l.part"), F.col("r.part"), F.col("l.bearers"), F.col("r.bearers")
     distance = F.levenshtein(part, other)
-    slip = (distance == 1) | ((distance == 2) & (letters(part) == letters(other)))
-    fewer, more = F.least(bearers, other_bearers), F.greatest(bearers, other_bearers)
-    return (part == other) | (slip & (digits(part) == digits(other))
-                              & ((fewer < KNOWN_BEARERS) | (fewer * COMMONER <= more))
-                              & (F.least(F.char_length(part), F.char_length(other)) >= MIN_LETTERS))
+    return keyed.alias("l").join(keyed.alias("r"), "key").where(
+        ((fewer < more) | ((fewer == more) & (part < other)))
+        & ((fewer < KNOWN_BEARERS) | (fewer * COMMONER <= more)) & (_digits("l.part") == _digits("r.part"))
+        & ((distance == 1) | ((distance == 2) & (letters(part) == letters(other))))) \
+        .select(part.alias("part"), other.alias("other")).distinct()
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(src, dst): people of the two sides whose names differ by one slip at most."""
-    met = left.alias("l").join(right.alias("r"), "key").where(
-        (F.col("l.same") == F.col("r.same")) & (F.col("l.person") != F.col("r.person"))
-        & _one_slip(F.col("l.part"), F.col("r.part"), F.col("l.bearers"), F.col("r.bearers")))
-    return met.select(F.col("l.person").alias("src"), F.col("r.person").alias("dst")).distinct()
+def _corrected(people: DataFrame, slips: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with the names ``a`` and ``b`` that people may have meant: one name as it is, the other without its slip."""
+    return _roles(people, *columns).join(slips, "part").select(
+        *columns, F.least("same", "other").alias("a"), F.greatest("same", "other").alias("b"))
 
 
 def match_givers(spelled: DataFrame) -> DataFrame:
@@ -103,24 +97,30 @@ def match_givers(spelled: DataFrame) -> DataFrame:
     Case, spaces, punctuation and the order of first and last name never
     matter.  Beyond that, two givers are one if they live in the same or a
     neighbouring ZIP code and one of their names differs by one slip, as
-    ``_one_slip`` confirms; members of a household, whose first names differ
+    ``_slips`` finds them; members of a household, whose first names differ
     by more or are both in common use, stay apart.  A giver without a ZIP
     code is one with the only giver of that name, if there is only one.
     """
+    area = F.substring("zip", 1, AREA_DIGITS)
     spelled = cut_lineage(spelled.groupBy("spelling", "a", "b", "zip").agg(F.sum("rows").alias("rows"))
-                          .withColumn("person", F.concat_ws("|", "a", "b", "zip")))
-    people = cut_lineage(_with_bearers(spelled.select("person", "a", "b", "zip").distinct()))
-    settled, lost = people.where(F.col("zip") != ""), people.where(F.col("zip") == "")
-    near = _names_to_meet(settled, F.substring("zip", 1, AREA_DIGITS))
-    groups = connected_components(_pairs(near, near))
-    named = cut_lineage(settled.join(groups.withColumnRenamed("node", "person"), "person", "left")
-                        .select("person", F.coalesce("component", "person").alias("entity")))
-    anywhere = F.lit("")
-    only = _pairs(_names_to_meet(lost, anywhere), _names_to_meet(settled, anywhere)) \
-        .join(named.withColumnRenamed("person", "dst"), "dst").groupBy(F.col("src").alias("person")) \
-        .agg(F.min("entity").alias("entity"), F.max("entity").alias("last")).where(F.col("entity") == F.col("last"))
-    owned = spelled.join(named.unionByName(only.drop("last")), "person", "left") \
-        .withColumn("entity", F.coalesce("entity", "person"))
+                          .withColumn("person", F.concat_ws("|", "a", "b", area)))
+    slips = cut_lineage(_slips(spelled.select("a", "b", "zip").distinct()))
+    # Namesakes in neighbouring ZIP codes are one person from the start.
+    people = spelled.select("person", "a", "b", area.alias("area")).distinct()
+    settled, lost = people.where(F.col("area") != ""), people.where(F.col("area") == "")
+    groups = cut_lineage(connected_components(
+        _corrected(settled, slips, "person", "area").withColumnRenamed("person", "src")
+        .join(settled.withColumnRenamed("person", "dst"), ["area", "a", "b"]).select("src", "dst"))
+        .select(F.col("node").alias("person"), F.col("component").alias("entity")))
+    named = settled.join(groups, "person", "left").groupBy("a", "b").agg(
+        F.min(F.coalesce("entity", "person")).alias("first"), F.max(F.coalesce("entity", "person")).alias("last"))
+    meant = lost.select("person", "a", "b").unionByName(_corrected(lost, slips, "person")).join(named, ["a", "b"])
+    slipped = _corrected(named, slips, "first", "last").join(lost, ["a", "b"])
+    only = meant.select("person", "first", "last").unionByName(slipped.select("person", "first", "last")) \
+        .groupBy("person").agg(F.min("first").alias("entity"), F.max("last").alias("last")) \
+        .where(F.col("entity") == F.col("last")).drop("last")
+    owned = spelled.join(groups.unionByName(only), "person", "left") \
+        .select("spelling", F.coalesce("entity", "person").alias("entity"), "rows")
     sizes = owned.groupBy("entity").agg(F.min("spelling").alias("name"), F.count(F.lit(1)).alias("spellings"))
     return owned.join(sizes, "entity").select("spelling", F.col("name").alias("entity"), "spellings", "rows")
 

@@ -106,3 +106,9 @@ def test_sums_equal_sql_where_each_spelling_stands_alone(spark, data_root, folde
     alone = givers.spellings(gifts, *givers.GIVER_COLUMNS["late_gifts"]).selectExpr("spelling", "spelling AS entity")
     filings = spark.read.parquet(f"{data}/filer_filings.parquet")
     assert_matches_sql(givers.over_limit_givers(gifts, filings, alone), data, SUMS_SQL)
+
+
+def test_names_are_compared_once_however_many_bear_them(spark):
+    people = [("JOHNSON", "ROBERT", f"9{i:04}") for i in range(60)] + [("JONHSON", "ROBERT", f"9{i:04}") for i in range(2)]
+    slips = givers._slips(spark.createDataFrame(people, "a string, b string, zip string")).collect()
+    assert [tuple(r) for r in slips] == [("JONHSON", "JOHNSON")]
