@@ -28,9 +28,12 @@ ROW_KEYS = ("filing_id", "amend_id", "line_item")
 BLOOM_KEYS = ("filing_id", "filer_id")
 LAID_OUT = (tb.FILING_INDEX, tb.FILER_NAMES, "rcpt", "expn", "debt", tb.MEMOS)
 
-# Values in a file as plain text; Parquet stores them in about a quarter of that.
+# Rows of a file as the task that writes it sorts them in memory; Parquet stores them in about an eighth of that.
 FILE_BYTES = 512 << 20
 
+# Memory of a value beside its text: its place in the row, and padding.
+VALUE_BYTES = 16
+
 # Rows read to find the ranges of each column, and bits that tell a column's ranges apart.
 SAMPLE_ROWS = 20_000
 RANGE_BITS = 7
@@ -115,7 +118,7 @@ def cluster_by_keys(df: DataFrame, path: str, partitions: int | None = None) ->
     rows = df.count()
     text = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns]))
     sample = df.select(*keys, text.alias("_bytes")).sample(min(1.0, SAMPLE_ROWS / max(1, rows)), 1).collect()
-    row_bytes = sum(r["_bytes"] for r in sample) / max(1, len(sample))
+    row_bytes = sum(r["_bytes"] for r in sample) / max(1, len(sample)) + VALUE_BYTES * len(df.columns)
     ranges = column_ranges([tuple(r)[:-1] for r in sample]) or [[] for _ in keys]
     placed = df.withColumns({"_place": _place(df, keys, ranges), "_spread": F.xxhash64(*[F.col(c) for c in df.columns])})
     ordered = placed.repartitionByRange(partitions or file_count(rows, row_bytes), "_place", "_spread") \

@@ -79,3 +79,10 @@ def test_classifier_scores_only_uncoded_rows(spark, odd):
     uncoded = E.with_code_text(expn).where(F.col("code").isNull()).count()
     assert out.count() == uncoded
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+
+
+def test_files_of_many_short_columns_fit_in_memory(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layout, "FILE_BYTES", 64 << 10)
+    df = spark.range(2_000).select(F.col("id").alias("filing_id"), *[F.lit(1).alias(f"c{i}") for i in range(19)])
+    assert layout.cluster_by_keys(df, f"{scratch}/layout/short").count() == 2_000
+    assert len(glob.glob(f"{scratch}/layout/short/*.parquet")) >= 8
