@@ -31,17 +31,27 @@ COMMONER = 20
 MIN_LETTERS = 3
 
 
-def _letters(name: str) -> Column:
-    return F.regexp_replace(F.upper(F.coalesce(F.col(name), F.lit(""))), r"[^\p{L}\p{N}]", "")
+def spellings(rows: DataFrame, naml: str, namf: str, zip4: str) -> DataFrame:
+    """Each spelling of a giver and the number of its rows."""
+    return rows.where(has_contributor(naml)).groupBy(contributor_key(naml, namf, zip4).alias("spelling")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
 
 
-def spellings(rows: DataFrame, naml: str, namf: str, zip4: str) -> DataFrame:
-    """Each spelling of a giver with its rows: letters and digits of both names in a fixed order, and the ZIP code."""
-    last, first = _letters(naml), _letters(namf)
-    return rows.where(has_contributor(naml)).groupBy(contributor_key(naml, namf, zip4).alias("spelling")).agg(
-        F.min(F.struct(F.least(last, first).alias("a"), F.greatest(last, first).alias("b"),
-                       F.coalesce(F.substring(F.trim(F.col(zip4)), 1, 5), F.lit("")).alias("zip"))).alias("name"),
-        F.count(F.lit(1)).alias("rows")).select("spelling", "name.*", "rows")
+def _letters(name: Column) -> Column:
+    return F.regexp_replace(name, r"[^\p{L}\p{N}]", "")
+
+
+def _named(spelled: DataFrame) -> DataFrame:
+    """Spellings with the letters and digits of both names in a fixed order, ``a`` and ``b``, and the ZIP code.
+
+    They are read from the spelling itself, once for all its rows; a bar
+    within a name counts as part of the last name.
+    """
+    end = F.substring_index("spelling", "|", -2)
+    last = _letters(F.substring("spelling", F.lit(1), F.char_length("spelling") - F.char_length(end)))
+    first = _letters(F.substring_index(end, "|", 1))
+    return spelled.select("spelling", F.least(last, first).alias("a"), F.greatest(last, first).alias("b"),
+                          F.substring_index("spelling", "|", -1).alias("zip"), "rows")
 
 
 def _roles(people: DataFrame, *columns: str) -> DataFrame:
@@ -102,7 +112,7 @@ def match_givers(spelled: DataFrame) -> DataFrame:
     code is one with the only giver of that name, if there is only one.
     """
     area = F.substring("zip", 1, AREA_DIGITS)
-    spelled = cut_lineage(spelled.groupBy("spelling", "a", "b", "zip").agg(F.sum("rows").alias("rows"))
+    spelled = cut_lineage(_named(spelled.groupBy("spelling").agg(F.sum("rows").alias("rows")))
                           .withColumn("person", F.concat_ws("|", "a", "b", area)))
     slips = cut_lineage(_slips(spelled.select("a", "b", "zip").distinct()))
     # Namesakes in neighbouring ZIP codes are one person from the start.
@@ -112,8 +122,8 @@ def match_givers(spelled: DataFrame) -> DataFrame:
         _corrected(settled, slips, "person", "area").withColumnRenamed("person", "src")
         .join(settled.withColumnRenamed("person", "dst"), ["area", "a", "b"]).select("src", "dst"))
         .select(F.col("node").alias("person"), F.col("component").alias("entity")))
-    named = settled.join(groups, "person", "left").groupBy("a", "b").agg(
-        F.min(F.coalesce("entity", "person")).alias("first"), F.max(F.coalesce("entity", "person")).alias("last"))
+    named = cut_lineage(settled.join(groups, "person", "left").groupBy("a", "b").agg(
+        F.min(F.coalesce("entity", "person")).alias("first"), F.max(F.coalesce("entity", "person")).alias("last")))
     meant = lost.select("person", "a", "b").unionByName(_corrected(lost, slips, "person")).join(named, ["a", "b"])
     slipped = _corrected(named, slips, "first", "last").join(lost, ["a", "b"])
     only = meant.select("person", "first", "last").unionByName(slipped.select("person", "first", "last")) \

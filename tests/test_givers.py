@@ -112,3 +112,10 @@ def test_names_are_compared_once_however_many_bear_them(spark):
     people = [("JOHNSON", "ROBERT", f"9{i:04}") for i in range(60)] + [("JONHSON", "ROBERT", f"9{i:04}") for i in range(2)]
     slips = givers._slips(spark.createDataFrame(people, "a string, b string, zip string")).collect()
     assert [tuple(r) for r in slips] == [("JONHSON", "JOHNSON")]
+
+
+def test_a_spelling_found_in_two_tables_is_one_giver_wherever_its_bar_stands(spark):
+    receipts, gifts = (givers.spellings(spark.createDataFrame([row], COLUMNS), "ctrib_naml", "ctrib_namf", "ctrib_zip4")
+                       for row in [("Ames|Bo", "Cy", "90001"), ("Ames", "Bo|Cy", "90001")])
+    assert [tuple(r) for r in givers.match_givers(receipts.unionByName(gifts)).collect()] == \
+        [("AMES|BO|CY|90001", "AMES|BO|CY|90001", 1, 2)]
