@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as tb
-from ..session import run_dir
+from ..session import cut_lineage, run_dir
+
+# What a schedule row and its memo have in common.
+MEMO_KEY = ["filing_id", "_amend", "_no_amend", "memo_refno"]
+
+# Pairs of a citing row and a memo that one task puts together.
+TASK_PAIRS = 5_000_000
 
 
 def distinct_memo_refs(citing: dict[str, DataFrame], ignore_case: bool = False) -> DataFrame:
@@ -48,28 +54,48 @@ def memo_ref_check(memos: DataFrame, citing: dict[str, DataFrame]) -> tuple[Data
     return spark.range(1).select(missing.alias("missing"), target.alias("target")), refs
 
 
-def memo_text_for_filing(citing: dict[str, DataFrame], memos: DataFrame, filing_ids: DataFrame) -> DataFrame:
+def _keyed(rows: DataFrame, ref: str, *columns) -> DataFrame:
+    """``columns`` of rows that have a reference, with what a memo is cited by (amend_id NULL equals NULL) and a number."""
+    return rows.where(F.col(ref).isNotNull()).select(
+        "filing_id", F.coalesce("amend_id", F.lit(0)).alias("_amend"), F.col("amend_id").isNull().alias("_no_amend"),
+        F.col(ref).alias("memo_refno"), *columns, F.monotonically_increasing_id().alias("_number"))
+
+
+def _dealt(rows: DataFrame, parts: DataFrame, own: str, other: str) -> DataFrame:
+    """Rows dealt to the ``own`` parts of their reference, with a copy for each of its ``other`` parts."""
+    number = F.coalesce("_parts", F.lit(1).cast("long"))
+    return rows.join(parts, MEMO_KEY, "left").withColumn(own, F.pmod("_number", number)) \
+        .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), number - 1)))
+
+
+def memo_text_for_filing(citing: dict[str, DataFrame], memos: DataFrame, filing_ids: DataFrame,
+                         task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Citing rows of the given filings joined to the memo texts they point to.
 
     A memo matches on filing_id, amend_id (NULL equal to NULL) and ref_no.
-    The join key includes the reference, so a huge filing spreads over many
-    tasks.
+    The result has a row for each matching pair, which can be far more than
+    the rows read.  The pairs are therefore counted first, and their number
+    sets the number of tasks.  Where one reference has over ``task_pairs``
+    pairs, its citing rows and its memos are both dealt to several parts, and
+    each two parts meet in a task of their own.
     """
-    ids = filing_ids.select("filing_id").distinct()
-    memo_rows = memos.select("filing_id", F.col("amend_id").alias("_m_amend"), "ref_no", "text4000")
-    parts = []
+    cited = None
     for name, df in citing.items():
-        rows = (df.where(F.col("memo_refno").isNotNull()).join(ids, "filing_id", "left_semi")
-                .select(F.lit(name).alias("table_name"), "filing_id", "amend_id", "tran_id", "memo_refno"))
-        joined = rows.join(memo_rows, (rows.filing_id == memo_rows.filing_id)
-                           & rows.amend_id.eqNullSafe(memo_rows._m_amend)
-                           & (rows.memo_refno == memo_rows.ref_no))
-        parts.append(joined.select("table_name", rows.filing_id, "amend_id", "tran_id", "memo_refno",
-                                   "text4000"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        rows = _keyed(df, "memo_refno", F.lit(name).alias("table_name"), "amend_id", "tran_id")
+        cited = rows if cited is None else cited.unionByName(rows)
+    cited = cited.join(filing_ids.select("filing_id").distinct(), "filing_id", "left_semi")
+    texts = _keyed(memos, "ref_no", "text4000")
+    pairs = cut_lineage(cited.groupBy(*MEMO_KEY).agg(F.count(F.lit(1)).alias("rows"))
+                        .join(texts.groupBy(*MEMO_KEY).agg(F.count(F.lit(1)).alias("memos")), MEMO_KEY)
+                        .select(*MEMO_KEY, (F.col("rows") * F.col("memos")).alias("pairs")))
+    total = pairs.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(int(memos.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // task_pairs))
+    parts = pairs.where(F.col("pairs") > task_pairs) \
+        .select(*MEMO_KEY, F.ceil(F.sqrt(F.col("pairs") / task_pairs)).alias("_parts"))
+    key = [*MEMO_KEY, "_citing_part", "_memo_part"]
+    return _dealt(cited, parts, "_citing_part", "_memo_part").repartition(tasks, *key) \
+        .join(_dealt(texts, parts, "_memo_part", "_citing_part").repartition(tasks, *key), key) \
+        .select("table_name", "filing_id", "amend_id", "tran_id", "memo_refno", "text4000")
 
 
 # ---- jobs over a data folder -------------------------------------------------
